@@ -114,21 +114,24 @@ def order_facts(basket_orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-ITEM_FACT_DROPPED = (
-    "normalized_base_product_id",
-    "normalized_variant_id",
-    "normalized_sku",
-    "normalized_product_name",
-    "mapping_key_used",
-    "mapping_notes",
+ITEM_FACT_COLUMNS = (
+    "order_id", "order_timestamp", "transaction_id", "order_source", "order_status",
+    "fulfillment_status", "customer_email_hash", "base_product_id", "variant_id", "sku",
+    "product_name", "quantity", "revenue", "pre_tax_price", "tax", "shipping", "discount",
+    "amount_refunded", "quantity_refunded", "product_family", "product_form", "pack_size_months",
+    "is_bundle", "product_mapping_status",
 )
 
 
 def order_item_facts(items: DataFrame) -> DataFrame:
-    """Staged lines with a line key; the key repeats where an order lists a variant twice."""
-    kept = [c for c in items.columns if c not in ITEM_FACT_DROPPED]
+    """Staged lines with a line key, without the normalized and mapping-detail columns.
+
+    The key repeats where an order lists a variant twice or a row repeats; it
+    is never used to deduplicate.
+    """
     return items.select(
-        surrogate_key("order_id", "base_product_id", "variant_id").alias("order_item_key"), *kept
+        surrogate_key("order_id", "base_product_id", "variant_id").alias("order_item_key"),
+        *ITEM_FACT_COLUMNS,
     )
 
 

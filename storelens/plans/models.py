@@ -19,8 +19,21 @@ from storelens.sources.raw import RawTables
 class Models:
     """All models over one folder of raw tables, built lazily and shared between marts."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.raw = RawTables(spark, source_dir)
+    def __init__(self, spark: SparkSession, source_dir: str, raw: RawTables | None = None):
+        self.spark = spark
+        self.raw = raw if raw is not None else RawTables(spark, source_dir)
+
+    def publish(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` from ``df`` from now on (a stored table), for every model built after.
+
+        Marts that read other marts then read the stored table instead of
+        recomputing it, which also cuts the lineage of the downstream plans.
+        """
+        self.__dict__[name] = lambda *args, **kwargs: df
+
+    def model(self, name: str) -> DataFrame:
+        """A model by name."""
+        return getattr(self, name)()
 
     # staging
     def stage_orders(self) -> DataFrame:

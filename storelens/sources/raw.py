@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.sources.schemas import schema_of
+from storelens.sources.storage import read_table
 
 
 def table_path(folder: str, table: str) -> str:
@@ -25,16 +26,26 @@ def scan_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessor for the raw tables of one folder: ``RawTables(spark, path).shop_orders``."""
+    """Lazy accessor for the raw tables of one folder: ``RawTables(spark, path).shop_orders``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``layout="files"`` reads ``<folder>/<name>.parquet``; ``layout="versioned"``
+    reads the newest complete version of ``<folder>/<name>`` as written by the
+    load job (month-partitioned tables come back with their declared columns).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: str = "files"):
         self.spark = spark
         self.folder = folder
+        self.layout = layout
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return scan_source(self.spark, self.folder, table)
+        return self.get(table)
 
     def get(self, table: str) -> DataFrame:
+        if self.layout == "versioned":
+            schema = schema_of(table)
+            df = read_table(self.spark, os.path.join(self.folder, table))
+            return df.select(*[f.name for f in schema.fields])
         return scan_source(self.spark, self.folder, table)
