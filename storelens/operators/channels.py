@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import exact_sum, month_start, pct, ratio, surrogate_key
+from storelens.operators.customers import attach_new_customers
 
 
 def ad_spend_by_month(ad_performance: DataFrame) -> DataFrame:
@@ -53,25 +54,27 @@ def channel_overview(
     ad_performance: DataFrame,
     traffic: DataFrame,
     retail: DataFrame,
-    new_customers: DataFrame,
+    first_orders: DataFrame,
 ) -> DataFrame:
     """One row per month with orders: store, ads, traffic, retail, new customers and mixes.
 
+    ``monthly`` is :func:`storelens.operators.orders.store_months` and
+    ``first_orders`` :func:`storelens.operators.customers.first_orders_by_month`.
     Spend, traffic and retail of months without orders are dropped; a feed
     with no row for a month leaves its columns NULL.
     """
-    store = monthly.select(
+    store = attach_new_customers(monthly, first_orders).select(
         F.col("order_month").alias("report_month"),
         F.col("order_count").alias("shopify_order_count"),
         F.col("revenue").alias("shopify_revenue"),
         F.col("quantity").alias("shopify_quantity"),
         F.col("avg_order_value").alias("shopify_aov"),
+        "new_customer_orders",
     )
     out = (
         store.join(ad_spend_by_month(ad_performance), "report_month", "left")
         .join(traffic_by_month(traffic), "report_month", "left")
         .join(retail_by_month(retail), "report_month", "left")
-        .join(new_customers, "report_month", "left")
     )
     retail_or_zero = F.coalesce(F.col("retail_revenue"), F.lit(0.0))
     both = F.col("shopify_revenue") + retail_or_zero

@@ -110,28 +110,42 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def new_customers_by_month(orders: DataFrame) -> DataFrame:
-    """Per month with orders: distinct customers whose first order time falls in it.
+def first_orders_by_month(orders: DataFrame) -> DataFrame:
+    """Number of known customers whose first order time falls in each UTC month.
 
-    0 when only returning customers ordered; NULL when every order of the month
-    is a guest order, and for orders without a timestamp.
+    The per-customer minimum is combined on the map side, so a customer with a
+    third of all orders costs one row per map task.
     """
-    months = orders.groupBy(utc_month("order_timestamp").alias("report_month")).agg(
-        F.max(F.col("customer_id").isNotNull()).alias("_known")
-    )
-    firsts = (
+    return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("order_timestamp").alias("_first"))
         .where(F.col("_first").isNotNull())
-        .groupBy(utc_month("_first").alias("report_month"))
+        .groupBy(utc_month("_first").alias("_first_month"))
         .agg(F.count(F.lit(1)).alias("_new"))
     )
-    joined = months.join(firsts, "report_month", "left")
+
+
+def attach_new_customers(months: DataFrame, firsts: DataFrame, month_col: str = "order_month") -> DataFrame:
+    """Add ``new_customer_orders`` to a frame of months carrying ``has_known_customer``.
+
+    0 when the month's orders all come from returning customers; NULL when
+    every order of the month is a guest order, and for the undated month.
+    """
+    joined = months.join(firsts, months[month_col] == firsts["_first_month"], "left")
     value = F.when(
-        F.col("_known") & F.col("report_month").isNotNull(), F.coalesce("_new", F.lit(0))
+        F.col("has_known_customer") & F.col(month_col).isNotNull(), F.coalesce("_new", F.lit(0))
+    ).cast("bigint")
+    return joined.withColumn("new_customer_orders", value).drop("_first_month", "_new")
+
+
+def new_customers_by_month(orders: DataFrame) -> DataFrame:
+    """Per month with orders: distinct customers whose first order time falls in it."""
+    months = orders.groupBy(utc_month("order_timestamp").alias("order_month")).agg(
+        F.max(F.col("customer_id").isNotNull()).alias("has_known_customer")
     )
-    return joined.select("report_month", value.cast("bigint").alias("new_customer_orders"))
+    out = attach_new_customers(months, first_orders_by_month(orders))
+    return out.select(F.col("order_month").alias("report_month"), "new_customer_orders")
 
 
 # Fixed RFM thresholds: the least days since the last order, orders and

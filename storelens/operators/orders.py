@@ -71,6 +71,18 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     return agg.withColumn("avg_order_value", ratio("revenue", "order_count"))
 
 
+def store_months(orders: DataFrame) -> DataFrame:
+    """Monthly revenue measures plus ``has_known_customer`` (any order with a customer id).
+
+    One aggregate serves both the revenue columns and the flag that the
+    new-customer count needs, so the orders are scanned and shuffled once.
+    """
+    agg = orders.groupBy(utc_month("order_timestamp").alias("order_month")).agg(
+        *_revenue_measures(), F.max(F.col("customer_id").isNotNull()).alias("has_known_customer")
+    )
+    return agg.withColumn("avg_order_value", ratio("revenue", "order_count"))
+
+
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """The daily measures per calendar month, counted from orders (not summed from days)."""
     agg = orders.groupBy(utc_month("order_timestamp").alias("order_month")).agg(*_revenue_measures())

@@ -126,12 +126,13 @@ class Models:
         return customers.new_customers_by_month(self.stage_orders())
 
     def channel_overview(self) -> DataFrame:
+        staged = self.stage_orders()
         return channels.channel_overview(
-            self.monthly_revenue(),
+            orders.store_months(staged),
             self.monthly_ad_performance(),
             self.stage_web_traffic(),
             self.stage_retail_sales(),
-            self.new_customers_by_month(),
+            customers.first_orders_by_month(staged),
         )
 
     def monthly_growth(self) -> DataFrame:
