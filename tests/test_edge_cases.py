@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import KEY_NULL_MARKER, pct, ratio, surrogate_key, utc_date
 from storelens.operators import customers, marketing, orders, staging
+from storelens.operators.dimensions import calendar, date_spine, product_dimension
 from tests.frames import d, raw, ts
 
 
@@ -56,7 +58,7 @@ def test_rfm_score_boundaries(spark):
         (90, 5, 300.0), (91, 4, 299.99), (180, 4, 150.0), (181, 3, 149.99),
         (365, 3, 75.0), (366, 2, 74.99), (545, 2, 30.0), (546, 1, 29.99), (-3, 1, None),
     ]):
-        rows.append((f"c{i}", d("2020-12-31") - __import__("datetime").timedelta(days=days), n_orders, revenue))
+        rows.append((f"c{i}", d("2020-12-31") - dt.timedelta(days=days), n_orders, revenue))
     dim = spark.createDataFrame(rows, "customer_id string, last date, total_orders long, total_revenue double")
     dim = dim.select(
         "customer_id", F.col("last").cast("timestamp").alias("last_order_date"), "total_orders", "total_revenue",
@@ -132,15 +134,11 @@ def test_product_dimension_takes_minimum_per_column(spark):
         dict(anonymized_product_code="P", anonymized_base_product_id="1", anonymized_variant_id=None, is_bundle=True),
         dict(anonymized_product_code="P", anonymized_base_product_id="2", anonymized_variant_id="9", is_bundle=False),
     ])
-    from storelens.operators.dimensions import product_dimension
-
     (row,) = product_dimension(lookup).collect()
     assert (row.anonymized_base_product_id, row.anonymized_variant_id, row.is_bundle) == ("1", "9", False)
 
 
 def test_calendar_default_span(spark):
-    from storelens.operators.dimensions import calendar, date_spine
-
     bounds = spark.createDataFrame([(d("2019-01-01"), d("2021-01-01"))], "start date, end date")
     cal = calendar(date_spine(bounds))
     assert cal.count() == 731
