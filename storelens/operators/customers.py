@@ -23,19 +23,38 @@ from storelens.functions.columns import (
 )
 
 
+def _customer_key() -> F.Column:
+    """NULL-safe grouping key: the guest flag and the id, never NULL itself."""
+    return F.struct(
+        F.col("customer_id").isNull().alias("guest"),
+        F.coalesce(F.col("customer_id"), F.lit("")).alias("id"),
+    )
+
+
 def customer_lifetime(orders: DataFrame) -> DataFrame:
-    """Per customer id (NULL forms one row): first/last order time, totals, state, country."""
-    agg = orders.groupBy("customer_id").agg(
+    """Per customer id (NULL forms one row): first/last order time, totals, state, country.
+
+    Totals use hash aggregation, partial on the map side, so a shared account
+    with a large share of all orders ships one row per map task. String
+    minima (state, country) cannot be hash-aggregated, so they are taken in a
+    second, narrow aggregate. Both group by the same NULL-safe key, so they
+    come out partitioned alike and are joined without another shuffle.
+    """
+    keyed = orders.withColumn("_customer", _customer_key())
+    totals = keyed.groupBy("_customer").agg(
         F.min("order_timestamp").alias("first_order_date"),
         F.max("order_timestamp").alias("last_order_date"),
         F.countDistinct("order_id").alias("total_orders"),
         exact_sum("revenue").alias("total_revenue"),
         F.sum("quantity").alias("total_quantity"),
-        F.min("state").alias("state"),
-        F.min("country_code").alias("country_code"),
     )
+    places = keyed.groupBy("_customer").agg(
+        F.min("state").alias("state"), F.min("country_code").alias("country_code")
+    )
+    agg = totals.join(places, "_customer", "left")
+    customer_id = F.when(~F.col("_customer.guest"), F.col("_customer.id"))
     return agg.select(
-        "customer_id",
+        customer_id.alias("customer_id"),
         "first_order_date",
         "last_order_date",
         "total_orders",
