@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRODUCT_ATTRIBUTES = (
@@ -58,3 +58,9 @@ def date_spine(bounds: DataFrame, start_col: str = "start", end_col: str = "end"
     """
     days = F.sequence(F.col(start_col), F.date_sub(F.col(end_col), 1))
     return bounds.where(F.col(start_col) < F.col(end_col)).select(F.explode(days).alias("date_day"))
+
+
+def calendar_between(spark: SparkSession, start: str = "2019-01-01", end: str = "2021-01-01") -> DataFrame:
+    """Calendar of the days from ``start`` (inclusive) to ``end`` (exclusive); the defaults cover 2019-2020."""
+    bounds = spark.range(1).select(F.lit(start).cast("date").alias("start"), F.lit(end).cast("date").alias("end"))
+    return calendar(date_spine(bounds))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from storelens.operators import quality
+from storelens.sources import storage
 from storelens.sources.raw import RawTables
 from storelens.sources.schemas import RAW_TABLES
 
@@ -199,7 +200,7 @@ def run_validation(
             log.warning("check %s could not run: %s", check.__name__, exc)
     details = spark.createDataFrame(detail_rows, RESULT_SCHEMA)
     if details_dir is not None:
-        details.coalesce(1).write.mode("overwrite").parquet(os.path.join(details_dir, "check_results"))
+        storage.replace_table(details.coalesce(1), os.path.join(details_dir, "check_results"))
     summary = quality.quality_summary(spark, details, not_run)
     run = ValidationRun(summary=summary, details=details, errors=errors)
     if raise_on_failure and not run.passed:
@@ -212,9 +213,19 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_validation(spark, source_dir).summary
 
 
-def validate_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole validation job: every check group run, one verdict per group and for the suite."""
-    return run_validation(spark, source_dir).summary
+def validate_raw_tables(
+    spark: SparkSession, source_dir: str, details_dir: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Whole validation job: every check group run, one verdict per group and for the suite.
+
+    The detail rows of every check are kept as a versioned ``check_results``
+    table under ``details_dir`` (default: the session's shared folder). With
+    ``raise_on_failure`` a failing suite raises :class:`ValidationFailed`
+    after the details are stored, so a scheduler sees the run fail.
+    """
+    if details_dir is None:
+        details_dir = os.path.join(storage.shared_dir(spark), "storelens", "validation")
+    return run_validation(spark, source_dir, details_dir, raise_on_failure).summary
 
 
 def check_results(spark: SparkSession, source_dir: str) -> DataFrame:

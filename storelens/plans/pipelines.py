@@ -36,6 +36,24 @@ def _root(spark: SparkSession, target: str | None, name: str) -> str:
     return target if target is not None else os.path.join(storage.shared_dir(spark), "storelens", name)
 
 
+def publish(models: Models, name: str, kind: str, root: str) -> DataFrame:
+    """Expose a model: a temporary view for ``view``, a stored versioned table for ``table``.
+
+    A stored mart is read back and served to every model built after it, so
+    downstream plans start from its files rather than recomputing it.
+    """
+    df = models.model(name)
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    table_dir = os.path.join(root, name)
+    storage.replace_table(df, table_dir)
+    stored = storage.read_table(df.sparkSession, table_dir)
+    models.publish(name, stored)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def build_models(
     spark: SparkSession,
     source_dir: str,
@@ -47,20 +65,15 @@ def build_models(
     root = _root(spark, target, "marts")
     models = Models(spark, source_dir, raw=raw)
     for name, kind in MODEL_LAYERS:
-        df = models.model(name)
-        if kind == "view":
-            df.createOrReplaceTempView(name)
-            if report is not None:
-                report.append(Row(model=name, kind=kind, location=None, rows=None))
+        df = publish(models, name, kind, root)
+        if report is None:
             continue
-        table_dir = os.path.join(root, name)
-        storage.replace_table(df, table_dir)
-        stored = storage.read_table(spark, table_dir)
-        models.publish(name, stored)
-        stored.createOrReplaceTempView(name)
-        if report is not None:
-            rows = stored.agg(F.count(F.lit(1))).first()[0]
-            report.append(Row(model=name, kind=kind, location=storage.current_version(spark, table_dir), rows=rows))
+        if kind == "view":
+            report.append(Row(model=name, kind=kind, location=None, rows=None))
+        else:
+            rows = df.agg(F.count(F.lit(1))).first()[0]
+            location = storage.current_version(spark, os.path.join(root, name))
+            report.append(Row(model=name, kind=kind, location=location, rows=rows))
     return models
 
 
