@@ -128,7 +128,7 @@ def nightly_refresh(
     from storelens.plans.loads import load_product_lookup, load_raw_tables
     from storelens.plans.model_tests import all_declared_tests
 
-    root = _root(spark, target, "nightly")
+    root = target if target is not None else storage.scoped_dir(spark, "nightly", source_dir)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
     run_dir = os.path.join(root, "runs", run_id)
     raw_dir = os.path.join(root, "raw")

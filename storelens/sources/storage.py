@@ -15,6 +15,7 @@ operator (it is the only way to read a table as it was before a bad load).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -46,6 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def scoped_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Default state folder of a job over one source: separate sources never share state."""
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "storelens", job, digest)
+
+
 def new_version_name() -> str:
     """A fresh version name that sorts after every earlier one."""
     return f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

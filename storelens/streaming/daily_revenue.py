@@ -152,11 +152,12 @@ def daily_revenue_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the stream over the core orders of a folder until caught up; return the daily table.
 
-    State lives under the session's shared folder unless ``state_dir`` is
-    given; rerunning with the same state folder resumes from its checkpoint.
+    State lives under the session's shared folder, in a folder of its own per
+    source folder, unless ``state_dir`` is given; rerunning with the same state
+    folder resumes from its checkpoint.
     """
     if state_dir is None:
-        state_dir = os.path.join(storage.shared_dir(spark), "storelens", "stream_daily_revenue")
+        state_dir = storage.scoped_dir(spark, "stream_daily_revenue", source_dir)
     query = start_daily_revenue_stream(spark, source_dir, state_dir, file_glob="shop_orders_core*.parquet")
     query.awaitTermination()
     if query.exception() is not None:
