@@ -8,7 +8,6 @@ and the declared raw schema, so the column order is the export order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storelens.sources.schemas import schema_of
 
@@ -61,12 +60,20 @@ STAGING: dict[str, tuple[str, dict[str, str]]] = {
 
 
 def stage(raw: DataFrame, view: str) -> DataFrame:
-    """Apply one staging view to its raw table."""
+    """Apply one staging view to its raw table.
+
+    The projection is one ``selectExpr`` call; a column whose raw type is
+    already the declared type is only renamed.
+    """
     table, renames = STAGING[view]
-    return raw.select(*[
-        F.col(f.name).cast(f.dataType).alias(renames.get(f.name, f.name))
-        for f in schema_of(table).fields
-    ])
+    actual = {f.name: f.dataType for f in raw.schema.fields}
+    exprs = []
+    for f in schema_of(table).fields:
+        source = f"`{f.name}`"
+        if actual.get(f.name) != f.dataType:
+            source = f"CAST({source} AS {f.dataType.simpleString()})"
+        exprs.append(f"{source} AS `{renames.get(f.name, f.name)}`")
+    return raw.selectExpr(*exprs)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ reach the Parquet scans, and shared sub-plans reuse their exchanges.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,38 @@ from storelens.operators import channels, customers, dimensions, marketing, orde
 from storelens.sources.raw import RawTables
 
 
+def _shared(method):
+    """Build a model once per :class:`Models` instance and hand out the same DataFrame.
+
+    Marts that read the same intermediate model then share one sub-plan, which
+    saves analysis time and lets Spark reuse identical exchanges.
+    """
+
+    @functools.wraps(method)
+    def wrapper(self, *args, **kwargs):
+        key = (method.__name__, args, tuple(sorted(kwargs.items())))
+        if key not in self._built:
+            self._built[key] = method(self, *args, **kwargs)
+        return self._built[key]
+
+    return wrapper
+
+
 class Models:
     """All models over one folder of raw tables, built lazily and shared between marts."""
 
     def __init__(self, spark: SparkSession, source_dir: str, raw: RawTables | None = None):
         self.spark = spark
         self.raw = raw if raw is not None else RawTables(spark, source_dir)
+        self._staged: dict[str, DataFrame] = {}
+        self._built: dict[tuple, DataFrame] = {}
+
+    def _stage(self, view: str) -> DataFrame:
+        """A staged view, built once per instance and shared by the models that read it."""
+        if view not in self._staged:
+            table, _ = staging.STAGING[view]
+            self._staged[view] = staging.stage(self.raw.get(table), view)
+        return self._staged[view]
 
     def publish(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` from now on (a stored table), for every model built after.
@@ -37,63 +65,71 @@ class Models:
 
     # staging
     def stage_orders(self) -> DataFrame:
-        return staging.stage_orders(self.raw.shop_orders_core)
+        return self._stage("stage_orders")
 
     def stage_order_items(self) -> DataFrame:
-        return staging.stage_order_items(self.raw.shop_order_lines)
+        return self._stage("stage_order_items")
 
     def stage_social_campaigns(self) -> DataFrame:
-        return staging.stage_social_campaigns(self.raw.social_campaign_daily)
+        return self._stage("stage_social_campaigns")
 
     def stage_social_account(self) -> DataFrame:
-        return staging.stage_social_account(self.raw.social_account_daily)
+        return self._stage("stage_social_account")
 
     def stage_social_adsets(self) -> DataFrame:
-        return staging.stage_social_adsets(self.raw.social_adset_monthly)
+        return self._stage("stage_social_adsets")
 
     def stage_search_ads(self) -> DataFrame:
-        return staging.stage_search_ads(self.raw.search_keyword_monthly)
+        return self._stage("stage_search_ads")
 
     def stage_shopping_ads(self) -> DataFrame:
-        return staging.stage_shopping_ads(self.raw.shopping_product_monthly)
+        return self._stage("stage_shopping_ads")
 
     def stage_web_traffic(self) -> DataFrame:
-        return staging.stage_web_traffic(self.raw.web_traffic_monthly)
+        return self._stage("stage_web_traffic")
 
     def stage_ad_spend(self) -> DataFrame:
-        return staging.stage_ad_spend(self.raw.ad_spend_daily)
+        return self._stage("stage_ad_spend")
 
     def stage_retail_sales(self) -> DataFrame:
-        return staging.stage_retail_sales(self.raw.retail_weekly)
+        return self._stage("stage_retail_sales")
 
     def product_lookup(self) -> DataFrame:
         return self.raw.product_map
 
     # intermediate
+    @_shared
     def customer_lifetime(self) -> DataFrame:
         return customers.customer_lifetime(self.stage_orders())
 
+    @_shared
     def orders_with_basket(self) -> DataFrame:
         return orders.orders_with_basket(self.stage_orders(), self.stage_order_items())
 
+    @_shared
     def daily_revenue(self) -> DataFrame:
         return orders.daily_revenue(self.stage_orders())
 
+    @_shared
     def monthly_revenue(self) -> DataFrame:
         return orders.monthly_revenue(self.stage_orders())
 
+    @_shared
     def unify_social_daily(self) -> DataFrame:
         return marketing.unify_social_daily(self.stage_social_campaigns(), self.stage_social_account())
 
+    @_shared
     def monthly_ad_performance(self) -> DataFrame:
         return marketing.monthly_ad_performance(
             self.stage_social_adsets(), self.stage_search_ads(), self.stage_shopping_ads()
         )
 
     # core marts
+    @_shared
     def customer_dimension(self) -> DataFrame:
         return customers.customer_dimension(self.customer_lifetime())
 
+    @_shared
     def date_dimension(self, start: str | None = None, end: str | None = None) -> DataFrame:
         """Calendar of whole years around the order period (or of ``start`` to ``end``)."""
         stamps = self.stage_orders().select(utc_date("order_timestamp").alias("d"))
@@ -107,24 +143,31 @@ class Models:
             bounds = bounds.withColumn("end", F.lit(end).cast("date"))
         return dimensions.calendar(dimensions.date_spine(bounds))
 
+    @_shared
     def product_dimension(self) -> DataFrame:
         return dimensions.product_dimension(self.product_lookup())
 
+    @_shared
     def order_facts(self) -> DataFrame:
         return orders.order_facts(self.orders_with_basket(), self.customer_lifetime())
 
+    @_shared
     def order_item_facts(self) -> DataFrame:
         return orders.order_item_facts(self.stage_order_items())
 
+    @_shared
     def cohort_retention(self) -> DataFrame:
         return customers.cohort_retention(self.stage_orders())
 
+    @_shared
     def rfm_segments(self, as_of: str = "2020-12-31") -> DataFrame:
         return customers.rfm_segments(self.customer_dimension(), as_of)
 
+    @_shared
     def new_customers_by_month(self) -> DataFrame:
         return customers.new_customers_by_month(self.stage_orders())
 
+    @_shared
     def channel_overview(self) -> DataFrame:
         staged = self.stage_orders()
         return channels.channel_overview(
@@ -135,32 +178,41 @@ class Models:
             customers.first_orders_by_month(staged),
         )
 
+    @_shared
     def monthly_growth(self) -> DataFrame:
         return channels.monthly_growth(self.channel_overview())
 
     # marketing and retail marts
+    @_shared
     def daily_ad_performance(self) -> DataFrame:
         return marketing.daily_ad_performance(self.stage_ad_spend(), self.daily_revenue())
 
+    @_shared
     def social_daily_facts(self) -> DataFrame:
         return marketing.social_daily_facts(self.unify_social_daily())
 
+    @_shared
     def audience_performance(self) -> DataFrame:
         return marketing.audience_performance(self.stage_social_adsets())
 
+    @_shared
     def search_performance(self) -> DataFrame:
         return marketing.search_performance(self.stage_search_ads())
 
+    @_shared
     def shopping_performance(self) -> DataFrame:
         return marketing.shopping_performance(self.stage_shopping_ads())
 
+    @_shared
     def web_traffic_facts(self) -> DataFrame:
         return marketing.web_traffic_facts(self.stage_web_traffic())
 
+    @_shared
     def retail_weekly_facts(self) -> DataFrame:
         return channels.retail_weekly_facts(self.stage_retail_sales())
 
     # checks across models
+    @_shared
     def revenue_reconciliation(self) -> DataFrame:
         return orders.revenue_reconciliation(
             self.stage_orders(),
@@ -170,6 +222,7 @@ class Models:
             self.order_facts(),
         )
 
+    @_shared
     def approx_monthly_customers(self) -> DataFrame:
         return customers.approx_monthly_customers(self.stage_orders())
 

@@ -37,6 +37,7 @@ class RawTables:
         self.spark = spark
         self.folder = folder
         self.layout = layout
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
@@ -44,6 +45,12 @@ class RawTables:
         return self.get(table)
 
     def get(self, table: str) -> DataFrame:
+        """The table's scan; one scan object per table, shared by every model that reads it."""
+        if table not in self._scans:
+            self._scans[table] = self._scan(table)
+        return self._scans[table]
+
+    def _scan(self, table: str) -> DataFrame:
         if self.layout == "versioned":
             schema = schema_of(table)
             df = read_table(self.spark, os.path.join(self.folder, table))

@@ -6,7 +6,18 @@ the export names, misspellings included (``processiong_method``).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from functools import lru_cache
+
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 _ORDERS = """
 order_id STRING, timestamp TIMESTAMP, customer_email STRING, revenue DOUBLE, quantity BIGINT,
@@ -119,7 +130,22 @@ MONTH_PARTITIONED = ("shop_orders", "shop_orders_core", "shop_order_lines")
 RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
 
 
+_TYPES = {
+    "STRING": StringType(),
+    "TIMESTAMP": TimestampType(),
+    "BIGINT": LongType(),
+    "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(),
+    "DATE": DateType(),
+}
+
+
+@lru_cache(maxsize=None)
 def schema_of(table: str) -> StructType:
-    """Declared schema of a raw export or of ``product_map``."""
+    """Declared schema of a raw export or of ``product_map`` (every column nullable)."""
     ddl = PRODUCT_MAP_DDL if table == "product_map" else RAW_DDL[table]
-    return StructType.fromDDL(" ".join(ddl.split()))
+    fields = []
+    for part in " ".join(ddl.split()).split(", "):
+        name, type_name = part.split(" ")
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
