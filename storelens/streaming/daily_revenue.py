@@ -3,31 +3,34 @@
 The result must count *distinct* order ids per day while summing revenue over
 every row, late rows included, and must survive restarts without counting a
 row twice. Structured Streaming cannot keep an exact distinct count in a
-streaming aggregation, so the job keeps its own exact state as tables:
-
-* **ledger** — one row per (day, order id, micro-batch) with the batch's
-  revenue and quantity for that order, partitioned by month and batch id. A
-  batch writes only its own partitions with dynamic partition overwrite, so
-  replaying a batch after a crash (Spark replays the same files under the same
-  batch id) rewrites the same partitions instead of adding to them.
-* **daily** — the result table, partitioned by month. After a batch, only the
-  months the batch touched are recomputed from the ledger, reading only those
-  month partitions, and overwritten. Month partitions keep the number of files
-  proportional to the months covered rather than the days.
-
-Late rows simply land in their own day's partitions; nothing is dropped for
-lateness, and no watermark is needed. The stream's checkpoint records which
-files were processed, so a restart resumes without loss or double counting.
+streaming aggregation, so the job keeps its own exact state as files, written
+append-only (nothing is ever overwritten or deleted):
+
+* **ledger** — per micro-batch attempt, one row per (day, order id) with that
+  batch's revenue and quantity for the order, partitioned by month. Each
+  attempt writes its own folder and then a commit record; readers use the
+  latest committed attempt of every batch. A batch replayed after a crash
+  (Spark replays the same files under the same batch id) therefore replaces,
+  rather than adds to, its earlier attempt.
+* **daily** — the result, a versioned table (see
+  :mod:`storelens.sources.storage`) with one row per day. After a batch, only
+  the months it touched are recomputed from the ledger, reading only those
+  month partitions; the other months are carried over from the previous
+  version.
+
+Late rows land in their own day; nothing is dropped for lateness and no
+watermark is needed. The stream's checkpoint records which files were
+processed, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from storelens.functions.columns import EXACT_SUM_TYPE, ratio, utc_date
 from storelens.sources import storage
@@ -36,33 +39,25 @@ from storelens.sources.schemas import schema_of
 RESULT_COLUMNS = ("order_date", "order_count", "revenue", "quantity", "avg_order_value")
 
 _LEDGER_SCHEMA = T.StructType([
+    T.StructField("order_date", T.DateType()),
     T.StructField("order_id", T.StringType()),
     T.StructField("revenue", T.DecimalType(38, 6)),
     T.StructField("quantity", T.LongType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("order_month", T.DateType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("order_month", T.DateType()),
 ])
 
 _DAILY_SCHEMA = T.StructType([
+    T.StructField("order_month", T.DateType()),
+    T.StructField("order_date", T.DateType()),
     T.StructField("order_count", T.LongType()),
     T.StructField("revenue", T.DoubleType()),
     T.StructField("quantity", T.LongType()),
     T.StructField("avg_order_value", T.DoubleType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("order_month", T.DateType()),
 ])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def batch_contributions(batch: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     """Per (UTC day, order id) revenue and quantity of one micro-batch; NULL ids kept as NULL."""
     return batch.groupBy(utc_date(ts_col).alias("order_date"), F.col("order_id")).agg(
@@ -86,32 +81,51 @@ class DailyRevenueSink:
 
     def __init__(self, state_dir: str):
         self.ledger_dir = os.path.join(state_dir, "ledger")
+        self.commits_dir = os.path.join(state_dir, "ledger_commits")
         self.daily_dir = os.path.join(state_dir, "daily")
 
+    def committed_ledger(self, spark: SparkSession) -> DataFrame:
+        """Ledger rows of the latest committed attempt of every batch."""
+        records = spark.read.text(os.path.join(self.commits_dir, "*"))
+        latest = (
+            records.select(F.split("value", ",").alias("r"))
+            .select(F.col("r")[0].cast("long").alias("batch_id"), F.col("r")[1].alias("attempt"))
+            .groupBy("batch_id")
+            .agg(F.max("attempt").alias("attempt"))
+        )
+        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_dir)
+        return ledger.join(latest, ["batch_id", "attempt"], "left_semi")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        contrib = (
-            batch_contributions(batch)
-            .withColumn("order_month", F.trunc("order_date", "month"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        attempt = storage.new_version_name()
+        contrib = batch_contributions(batch).withColumn("order_month", F.trunc("order_date", "month"))
+        target = os.path.join(self.ledger_dir, f"batch_id={batch_id}", f"attempt={attempt}")
+        contrib.write.mode("errorifexists").partitionBy("order_month").parquet(target)
+        record = spark.range(1).select(F.lit(f"{batch_id},{attempt}").alias("value"))
+        record.coalesce(1).write.mode("errorifexists").text(os.path.join(self.commits_dir, f"{batch_id}-{attempt}"))
+
+        written = spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_dir).where(
+            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
         )
-        _overwrite_partitions(contrib, self.ledger_dir, "order_month", "batch_id")
-        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_dir)
         # The touched months are at most one per calendar month, so the list is
         # small; a literal filter on the partition column prunes the ledger scan.
-        months = [r.order_month for r in ledger.where(F.col("batch_id") == batch_id)
-                  .select("order_month").distinct().collect()]
+        months = [r.order_month for r in written.select("order_month").distinct().collect()]
         known = [m for m in months if m is not None]
         touched = F.col("order_month").isin(known) if known else F.lit(False)
         if len(known) < len(months):
             touched = touched | F.col("order_month").isNull()
-        daily = daily_from_ledger(ledger.where(touched)).select(*_DAILY_SCHEMA.fieldNames())
-        _overwrite_partitions(daily, self.daily_dir, "order_month")
+        fresh = daily_from_ledger(self.committed_ledger(spark).where(touched)).select(*_DAILY_SCHEMA.fieldNames())
+        if storage.table_exists(spark, self.daily_dir):
+            previous = storage.read_table(spark, self.daily_dir, _DAILY_SCHEMA)
+            fresh = previous.where(~F.coalesce(touched, F.lit(False))).unionByName(fresh)
+        # One row per calendar day: a single file per version is enough.
+        storage.replace_table(fresh.repartition(1), self.daily_dir)
 
     def result(self, spark: SparkSession) -> DataFrame:
         try:
-            daily = spark.read.schema(_DAILY_SCHEMA).parquet(self.daily_dir)
-        except AnalysisException:  # no batch has run yet
+            daily = storage.read_table(spark, self.daily_dir, _DAILY_SCHEMA)
+        except (FileNotFoundError, AnalysisException):  # no batch has run yet
             daily = spark.createDataFrame([], _DAILY_SCHEMA)
         return daily.select(*RESULT_COLUMNS)
 
