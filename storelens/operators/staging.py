@@ -8,6 +8,7 @@ and the declared raw schema, so the column order is the export order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from storelens.sources.schemas import schema_of
 
@@ -63,14 +64,18 @@ def stage(raw: DataFrame, view: str) -> DataFrame:
     """Apply one staging view to its raw table.
 
     The projection is one ``selectExpr`` call; a column whose raw type is
-    already the declared type is only renamed.
+    already the declared type is only renamed. Exports carry UTC times, so a
+    timestamp delivered without a zone (``timestamp_ntz``) is read as UTC,
+    whatever the session time zone is.
     """
     table, renames = STAGING[view]
     actual = {f.name: f.dataType for f in raw.schema.fields}
     exprs = []
     for f in schema_of(table).fields:
         source = f"`{f.name}`"
-        if actual.get(f.name) != f.dataType:
+        if isinstance(actual.get(f.name), TimestampNTZType) and isinstance(f.dataType, TimestampType):
+            source = f"CAST(convert_timezone('UTC', current_timezone(), {source}) AS TIMESTAMP)"
+        elif actual.get(f.name) != f.dataType:
             source = f"CAST({source} AS {f.dataType.simpleString()})"
         exprs.append(f"{source} AS `{renames.get(f.name, f.name)}`")
     return raw.selectExpr(*exprs)

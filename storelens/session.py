@@ -34,7 +34,6 @@ def recommended_conf(total_cores: int, shuffle_partition_mb: int = 256) -> dict[
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.parquet.filterPushdown": "true",
-        "spark.sql.sources.partitionOverwriteMode": "static",
         # Batch jobs do not need PySpark to record the Python call site of every
         # DataFrame call for error messages; it costs JVM round trips while the
         # plans are built. It is read once per process, so set it at session start.

@@ -144,3 +144,15 @@ def test_calendar_default_span(spark):
     assert cal.count() == 731
     row = cal.where(F.col("date_day") == d("2020-02-29")).first()
     assert (row.day_of_week_num, row.day_of_week_name, row.is_weekend, row.year_quarter) == (7, "Saturday", True, "2020-Q1")
+
+
+def test_zoneless_export_timestamps_are_read_as_utc(spark):
+    raw_orders = raw(spark, "shop_orders_core", [dict(order_id="1", timestamp=ts("2019-01-01 02:00:00"))])
+    ntz = raw_orders.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        (row,) = orders.daily_revenue(staging.stage_orders(ntz)).collect()
+        assert row.order_date == d("2019-01-01")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
