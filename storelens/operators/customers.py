@@ -260,3 +260,29 @@ def approx_monthly_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
     )
 
+
+
+def segment_summary(segments: DataFrame) -> DataFrame:
+    """Customers, orders, revenue and averages per RFM segment, with each segment's share.
+
+    The shares need the total over all segments; the summary has at most ten
+    rows, so the total is a window over the whole (tiny) summary.
+    """
+    agg = segments.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("total_orders").alias("total_orders"),
+        exact_sum("total_revenue").alias("total_revenue"),
+        F.avg("rfm_total").alias("avg_rfm_total"),
+    )
+    everyone = Window.partitionBy()
+    return agg.select(
+        "customer_segment",
+        "customers",
+        "total_orders",
+        "total_revenue",
+        ratio("total_revenue", "total_orders").alias("avg_order_value"),
+        ratio("total_revenue", "customers").alias("revenue_per_customer"),
+        F.round("avg_rfm_total", 2).alias("avg_rfm_total"),
+        pct("customers", F.sum("customers").over(everyone)).alias("customer_share_pct"),
+        pct("total_revenue", F.sum("total_revenue").over(everyone)).alias("revenue_share_pct"),
+    )

@@ -197,3 +197,28 @@ def revenue_reconciliation(
         & (F.col("fact_rows") == F.col("order_rows"))
     )
     return row.withColumn("agree", agree)
+
+
+def product_family_sales(items: DataFrame) -> DataFrame:
+    """Monthly lines, units, orders and revenue per product family, from the order lines.
+
+    Lines of every order are counted, orphans included; a NULL family or month
+    forms its own group. Aggregation is partial on the map side, so a hero
+    product holding a large share of lines does not overload one reducer.
+    """
+    agg = items.groupBy(utc_month("order_timestamp").alias("report_month"), "product_family").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.countDistinct("order_id").alias("order_count"),
+        F.sum("quantity").alias("units"),
+        exact_sum("revenue").alias("revenue"),
+    )
+    return agg.select(
+        "report_month",
+        "product_family",
+        "line_count",
+        "order_count",
+        "units",
+        "revenue",
+        ratio("revenue", "order_count").alias("revenue_per_order"),
+        ratio("revenue", "units").alias("revenue_per_unit"),
+    )

@@ -184,3 +184,13 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month."""
     return Models(spark, source_dir).approx_monthly_customers()
+
+
+def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders, revenue and shares per RFM segment."""
+    return Models(spark, source_dir).segment_summary()
+
+
+def product_family_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lines, units, orders and revenue per product family."""
+    return Models(spark, source_dir).product_family_sales()

@@ -222,6 +222,14 @@ class Models:
             self.order_facts(),
         )
 
+    @_shared
+    def segment_summary(self) -> DataFrame:
+        return customers.segment_summary(self.rfm_segments())
+
+    @_shared
+    def product_family_sales(self) -> DataFrame:
+        return orders.product_family_sales(self.stage_order_items())
+
     @_shared
     def approx_monthly_customers(self) -> DataFrame:
         return customers.approx_monthly_customers(self.stage_orders())
