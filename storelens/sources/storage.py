@@ -28,22 +28,26 @@ from pyspark.errors import AnalysisException
 
 _VERSION_PREFIX = "v"
 
+# Local-mode stand-ins for an unset spark.checkpoint.dir, one per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder the cluster shares for written tables: the session's ``spark.checkpoint.dir``.
 
-    When it is unset and Spark runs in local mode (tests, a laptop), a fresh
-    temporary folder is created and recorded in the session's conf so later
-    calls reuse it. On a cluster an unset value is an error: a machine-local
-    folder would not be visible to the executors.
+    When it is unset and Spark runs in local mode (tests, a laptop), one fresh
+    temporary folder per application is used instead. On a cluster an unset
+    value is an error: a machine-local folder would not be visible to the
+    executors.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    if spark.sparkContext.master.startswith("local"):
-        value = tempfile.mkdtemp(prefix="storelens-")
-        spark.conf.set("spark.checkpoint.dir", value)
-        return value
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        if sc.applicationId not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="storelens-")
+        return _LOCAL_FOLDERS[sc.applicationId]
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
