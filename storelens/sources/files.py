@@ -52,11 +52,14 @@ def read_lookup(
     """Read a lookup file whose columns are text except for per-column type overrides.
 
     CSV is read as text and cast column by column, so an override names only
-    the columns that are not text. Empty fields become NULL.
+    the columns that are not text. Empty values become NULL in either format.
     """
     if fmt != "csv":
         df = spark.read.parquet(path)
-        return df.select(*[F.col(c).cast(column_types.get(c, "string")).alias(c) for c in df.columns])
+        return df.select(*[
+            F.nullif(F.col(c).cast("string"), F.lit("")).cast(column_types.get(c, "string")).alias(c)
+            for c in df.columns
+        ])
     header = spark.read.option("header", True).csv(path).columns
     text = StructType([StructField(c, StringType()) for c in header])
     df = read_typed_csv(spark, path, text)
