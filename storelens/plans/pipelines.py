@@ -36,22 +36,25 @@ def _root(spark: SparkSession, target: str | None, name: str) -> str:
     return target if target is not None else os.path.join(storage.shared_dir(spark), "storelens", name)
 
 
-def publish(models: Models, name: str, kind: str, root: str) -> DataFrame:
+def publish(
+    models: Models, name: str, kind: str, root: str, count: bool = False
+) -> tuple[DataFrame, str | None, int | None]:
     """Expose a model: a temporary view for ``view``, a stored versioned table for ``table``.
 
     A stored mart is read back and served to every model built after it, so
-    downstream plans start from its files rather than recomputing it.
+    downstream plans start from its files rather than recomputing it. Returns
+    the published frame, and for tables the stored version and (if asked)
+    its row count.
     """
     df = models.model(name)
     if kind == "view":
         df.createOrReplaceTempView(name)
-        return df
-    table_dir = os.path.join(root, name)
-    storage.replace_table(df, table_dir)
-    stored = storage.read_table(df.sparkSession, table_dir)
+        return df, None, None
+    version, rows = storage.write_table(df, os.path.join(root, name), count=count)
+    stored = storage.read_version(df.sparkSession, version)
     models.publish(name, stored)
     stored.createOrReplaceTempView(name)
-    return stored
+    return stored, version, rows
 
 
 def build_models(
@@ -65,14 +68,8 @@ def build_models(
     root = _root(spark, target, "marts")
     models = Models(spark, source_dir, raw=raw)
     for name, kind in MODEL_LAYERS:
-        df = publish(models, name, kind, root)
-        if report is None:
-            continue
-        if kind == "view":
-            report.append(Row(model=name, kind=kind, location=None, rows=None))
-        else:
-            rows = df.agg(F.count(F.lit(1))).first()[0]
-            location = storage.current_version(spark, os.path.join(root, name))
+        _, location, rows = publish(models, name, kind, root, count=report is not None)
+        if report is not None:
             report.append(Row(model=name, kind=kind, location=location, rows=rows))
     return models
 

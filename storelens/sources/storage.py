@@ -89,6 +89,20 @@ def replace_table(
     holds many rows over several tasks and merge small ones, so one large
     month does not become one huge file written by one task.
     """
+    return write_table(df, table_dir, partition_by)[0]
+
+
+def write_table(
+    df: DataFrame,
+    table_dir: str,
+    partition_by: str | None = None,
+    count: bool = False,
+) -> tuple[str, int | None]:
+    """:func:`replace_table`, also returning the number of rows stored when ``count`` is set.
+
+    The count is taken from the written version before it is committed
+    (Parquet footers carry row counts, so no column is read).
+    """
     spark = df.sparkSession
     version = new_version_name()
     path = os.path.join(table_dir, "data", version)
@@ -99,9 +113,10 @@ def replace_table(
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    rows = spark.read.parquet(path).agg(F.count(F.lit(1))).first()[0] if count else None
     record = spark.range(1).select(F.lit(version).alias("value"))
     record.coalesce(1).write.mode("errorifexists").text(os.path.join(table_dir, "commits", version))
-    return path
+    return path, rows
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
@@ -109,10 +124,15 @@ def read_table(spark: SparkSession, table_dir: str, schema: StructType | None =
     version = current_version(spark, table_dir)
     if version is None:
         raise FileNotFoundError(f"no complete version of table {table_dir}")
+    return read_version(spark, version, schema)
+
+
+def read_version(spark: SparkSession, version_path: str, schema: StructType | None = None) -> DataFrame:
+    """Read one known version of a table (for example the one just written)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(version)
+    return reader.parquet(version_path)
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
