@@ -1,9 +1,10 @@
-"""Model jobs: each reads the raw tables of one folder and returns a lazy model.
+"""Every model over the raw tables of one source, wired in dependency order.
 
-Every function takes ``(spark, source_dir)``, where ``source_dir`` holds the raw
-tables as ``<name>.parquet``. Nothing runs until the caller writes or collects
-the result, so Catalyst sees one plan per model: filters and column pruning
-reach the Parquet scans, and shared sub-plans reuse their exchanges.
+:class:`Models` builds staging views, intermediate models and marts lazily
+from one :class:`~storelens.sources.raw.RawTables`, sharing each scan and each
+model between the marts that read it. Nothing runs until the caller writes or
+collects a result, so Catalyst sees one plan per mart: filters and column
+pruning reach the Parquet scans, and shared sub-plans reuse their exchanges.
 """
 
 from __future__ import annotations
