@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -180,21 +181,33 @@ def run_validation(
     details_dir: str | None = None,
     raise_on_failure: bool = False,
     suite=SUITE,
+    parallel_checks: int = 4,
 ) -> ValidationRun:
     """Run every check, keep the detail rows, and roll them up per group.
 
-    Each check is executed on its own, so one that cannot run (a missing or
-    unreadable table) fails its group without stopping the others. A check's
-    result is a handful of rows, which is all that reaches the driver. When
-    ``details_dir`` is given the detail rows are written there as Parquet.
+    Each check runs as its own Spark job, so one that cannot run (a missing or
+    unreadable table) fails its group without stopping the others. The checks
+    are independent, so up to ``parallel_checks`` of them are submitted at
+    once from separate threads and share the cluster. A check's result is a
+    handful of rows, which is all that reaches the driver. When
+    ``details_dir`` is given the detail rows are stored there as a versioned
+    ``check_results`` table.
     """
+
+    def run_one(check):
+        try:
+            return check(spark, source_dir).collect(), None
+        except Exception as exc:  # a failing check must not stop the suite
+            return [], exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
+        outcomes = list(pool.map(run_one, [check for _, check in suite]))
     detail_rows: list[Row] = []
     not_run: dict[str, int] = {}
     errors: dict[str, str] = {}
-    for group, check in suite:
-        try:
-            detail_rows.extend(check(spark, source_dir).collect())
-        except Exception as exc:  # a failing check must not stop the suite
+    for (group, check), (rows, exc) in zip(suite, outcomes):
+        detail_rows.extend(rows)
+        if exc is not None:
             not_run[group] = not_run.get(group, 0) + 1
             errors[check.__name__] = f"{type(exc).__name__}: {exc}"
             log.warning("check %s could not run: %s", check.__name__, exc)
