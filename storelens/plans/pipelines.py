@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +58,51 @@ def publish(
     return stored, version, rows
 
 
+#: Marts that read other marts; they are written after the marts they read.
+MART_INPUTS: dict[str, tuple[str, ...]] = {
+    "rfm_segments": ("customer_dimension",),
+    "monthly_growth": ("channel_overview",),
+}
+
+
 def build_models(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
     raw: RawTables | None = None,
     report: list | None = None,
+    parallel_marts: int = 4,
 ) -> Models:
-    """Publish every model in dependency order; return the models serving stored marts."""
+    """Publish every model in dependency order; return the models serving stored marts.
+
+    Views are registered first (they are lazy). Marts are written in waves:
+    marts that read no other mart first, then those that read stored marts.
+    Within a wave up to ``parallel_marts`` writes run at once from separate
+    threads, so a mart with a long tail does not leave the cluster idle.
+    """
     root = _root(spark, target, "marts")
     models = Models(spark, source_dir, raw=raw)
+    published: dict[str, tuple[str | None, int | None]] = {}
     for name, kind in MODEL_LAYERS:
-        _, location, rows = publish(models, name, kind, root, count=report is not None)
-        if report is not None:
+        if kind == "view":
+            publish(models, name, kind, root)
+            published[name] = (None, None)
+    marts = [name for name, kind in MODEL_LAYERS if kind == "table"]
+    waves = [[m for m in marts if m not in MART_INPUTS], [m for m in marts if m in MART_INPUTS]]
+
+    def write(name: str):
+        _, location, rows = publish(models, name, "table", root, count=report is not None)
+        return name, (location, rows)
+
+    for wave in waves:
+        # Build the plans on this thread; only the writes run concurrently.
+        for name in wave:
+            models.model(name)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_marts)) as pool:
+            published.update(dict(pool.map(write, wave)))
+    if report is not None:
+        for name, kind in MODEL_LAYERS:
+            location, rows = published[name]
             report.append(Row(model=name, kind=kind, location=location, rows=rows))
     return models
 
