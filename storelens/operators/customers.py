@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import (
+    EXACT_SUM_TYPE,
     exact_sum,
     pct,
     ratio,
@@ -286,3 +287,42 @@ def segment_summary(segments: DataFrame) -> DataFrame:
         pct("customers", F.sum("customers").over(everyone)).alias("customer_share_pct"),
         pct("total_revenue", F.sum("total_revenue").over(everyone)).alias("revenue_share_pct"),
     )
+
+
+def cohort_revenue(orders: DataFrame) -> DataFrame:
+    """Lifetime-value curve: revenue per (cohort month, months since first order).
+
+    Orders of known customers are first summed per (customer, UTC month),
+    which bounds every customer to one row per month whatever their order
+    count; a window per customer over those few rows finds the cohort. Per
+    cohort and offset: customers active, revenue, and the cumulative revenue
+    per cohort customer up to that offset. Undated orders are left out.
+    """
+    monthly = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
+        .groupBy("customer_id", utc_month("order_timestamp").alias("order_month"))
+        .agg(F.sum(F.col("revenue").cast(EXACT_SUM_TYPE)).alias("revenue"))
+    )
+    cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
+    offsets = monthly.select(
+        cohort.alias("cohort_month"),
+        whole_months_between("order_month", cohort).alias("months_since_first_order"),
+        "customer_id",
+        "revenue",
+    )
+    cells = offsets.groupBy("cohort_month", "months_since_first_order").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("revenue").alias("revenue"),
+    )
+    by_cohort = Window.partitionBy("cohort_month")
+    running = by_cohort.orderBy("months_since_first_order").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.max(F.when(F.col("months_since_first_order") == 0, F.col("active_customers"))).over(by_cohort)
+    return cells.select(
+        surrogate_key("cohort_month", "months_since_first_order").alias("cohort_revenue_key"),
+        "cohort_month",
+        "months_since_first_order",
+        size.alias("cohort_size"),
+        "active_customers",
+        F.col("revenue").cast("double").alias("revenue"),
+        ratio(F.sum("revenue").over(running).cast("double"), size).alias("cumulative_revenue_per_customer"),
+    )

@@ -194,3 +194,8 @@ def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_family_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly lines, units, orders and revenue per product family."""
     return Models(spark, source_dir).product_family_sales()
+
+
+def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and cumulative revenue per customer by cohort month and month offset."""
+    return Models(spark, source_dir).cohort_revenue()

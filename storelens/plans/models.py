@@ -223,6 +223,10 @@ class Models:
             self.order_facts(),
         )
 
+    @_shared
+    def cohort_revenue(self) -> DataFrame:
+        return customers.cohort_revenue(self.stage_orders())
+
     @_shared
     def segment_summary(self) -> DataFrame:
         return customers.segment_summary(self.rfm_segments())

@@ -56,3 +56,14 @@ def test_approximate_customers_within_five_percent(spark, sf_small):
 
 def test_order_facts_keep_every_order_row(spark, sf_small):
     assert jobs.order_facts(spark, sf_small).count() == jobs.stage_orders(spark, sf_small).count()
+
+
+def test_cohort_revenue_agrees_with_retention_and_orders(spark, sf_small):
+    curve = {(r.cohort_month, r.months_since_first_order): r for r in jobs.cohort_revenue(spark, sf_small).collect()}
+    retention = {(r.cohort_month, r.months_since_first_order): r.active_customers
+                 for r in jobs.cohort_retention(spark, sf_small).collect() if r.months_since_first_order is not None}
+    assert {k: r.active_customers for k, r in curve.items()} == retention
+    staged = jobs.stage_orders(spark, sf_small).where(
+        F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
+    total = staged.agg(F.sum(F.col("revenue").cast("decimal(38,6)"))).first()[0]
+    assert abs(sum(r.revenue for r in curve.values()) - float(total)) < 1e-6
