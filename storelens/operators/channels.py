@@ -137,6 +137,36 @@ def monthly_growth(overview: DataFrame) -> DataFrame:
     return overview.select(*cols)
 
 
+def channel_mix_by_quarter(overview: DataFrame) -> DataFrame:
+    """Quarterly roll-up of the channel overview: revenue, spend, new customers, ROAS, CAC, retail share.
+
+    Ratios are recomputed from the quarter's sums (never averaged from months).
+    """
+    retail = F.coalesce(F.col("retail_revenue"), F.lit(0.0))
+    agg = overview.groupBy(F.trunc("report_month", "quarter").alias("quarter_start")).agg(
+        F.count(F.lit(1)).alias("months_with_orders"),
+        F.sum("shopify_order_count").alias("shopify_order_count"),
+        exact_sum("shopify_revenue").alias("shopify_revenue"),
+        exact_sum("total_ad_spend").alias("total_ad_spend"),
+        exact_sum(retail).alias("retail_revenue"),
+        F.sum("new_customer_orders").alias("new_customer_orders"),
+    )
+    both = F.col("shopify_revenue") + F.col("retail_revenue")
+    return agg.select(
+        surrogate_key("quarter_start").alias("channel_mix_quarter_key"),
+        "quarter_start",
+        "months_with_orders",
+        "shopify_order_count",
+        "shopify_revenue",
+        "total_ad_spend",
+        "retail_revenue",
+        "new_customer_orders",
+        ratio("shopify_revenue", "total_ad_spend").alias("blended_roas"),
+        ratio("total_ad_spend", "new_customer_orders").alias("blended_cac"),
+        pct("retail_revenue", both).alias("retail_revenue_mix_pct"),
+    )
+
+
 def retail_weekly_facts(retail: DataFrame) -> DataFrame:
     """Staged retail rows with a (week, UPC) key; change figures copied as given."""
     return retail.select(

@@ -199,3 +199,8 @@ def product_family_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and cumulative revenue per customer by cohort month and month offset."""
     return Models(spark, source_dir).cohort_revenue()
+
+
+def channel_mix_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly revenue, spend, new customers, ROAS, CAC and retail share."""
+    return Models(spark, source_dir).channel_mix_by_quarter()

@@ -223,6 +223,10 @@ class Models:
             self.order_facts(),
         )
 
+    @_shared
+    def channel_mix_by_quarter(self) -> DataFrame:
+        return channels.channel_mix_by_quarter(self.channel_overview())
+
     @_shared
     def cohort_revenue(self) -> DataFrame:
         return customers.cohort_revenue(self.stage_orders())
