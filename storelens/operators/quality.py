@@ -2,9 +2,10 @@
 
 Every check returns a lazy DataFrame of result rows
 ``(check_id, table_name, subject, observed, expected, status)``, all text, so
-results of different checks union into one table. Row-level checks of one
-table are folded into a single aggregate, so each table is scanned once per
-check however many columns it tests; checks that compare two tables
+results of different checks union into one table. Row-level figures are
+scalar subqueries over the table (:func:`table_metric`); Catalyst merges those
+over one table into a single aggregate, so a table is scanned once however
+many columns and checks test it in one query. Checks that compare two tables
 aggregate each side first, so only small frames are joined.
 """
 
@@ -141,19 +142,39 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def table_metric(df: DataFrame, expr: Column) -> Column:
+    """One aggregate value of a table, as a scalar subquery.
+
+    Row-level checks express every figure this way. Catalyst merges scalar
+    subqueries that aggregate the same table into a single aggregate, so when
+    several checks run in one query (as the validation suite does) each table
+    is scanned once for all of their figures.
+    """
+    return df.agg(expr.alias("v")).scalar()
+
+
+def table_metrics(df: DataFrame, **exprs: Column) -> Column:
+    """Several aggregate values of a table as one scalar subquery returning a struct."""
+    return df.agg(F.struct(*[e.alias(k) for k, e in exprs.items()]).alias("v")).scalar()
+
+
+def _single_row(df: DataFrame) -> DataFrame:
+    return df.sparkSession.range(1)
+
+
 def _zero_check(df: DataFrame, check_id: str, table: str, subject: str, violations: Column) -> DataFrame:
-    agg = df.agg(count_if(violations).alias("n"))
-    return result(agg, check_id, table, subject, _text(F.col("n")), "0", _status(F.col("n") == 0))
+    frame = _single_row(df).select(table_metric(df, count_if(violations)).alias("n"))
+    return result(frame, check_id, table, subject, _text(F.col("n")), "0", _status(F.col("n") == 0))
 
 
 def _per_column(df: DataFrame, check_id: str, table: str, tests: Mapping[str, Column]) -> DataFrame:
-    """One aggregate over ``df`` counting violations of several tests, one result row per test."""
-    agg = df.agg(*[count_if(cond).alias(f"_c{i}") for i, cond in enumerate(tests.values())])
+    """Violation counts of several tests over ``df``, one result row per test."""
+    figures = table_metrics(df, **{f"c{i}": count_if(cond) for i, cond in enumerate(tests.values())})
     rows = F.explode(F.array(*[
-        F.struct(F.lit(subject).alias("subject"), F.col(f"_c{i}").alias("n"))
+        F.struct(F.lit(subject).alias("subject"), figures.getField(f"c{i}").alias("n"))
         for i, subject in enumerate(tests)
     ])).alias("r")
-    flat = agg.select(rows).select("r.subject", "r.n")
+    flat = _single_row(df).select(rows).select("r.subject", "r.n")
     return result(flat, check_id, table, F.col("subject"), _text(F.col("n")), "0", _status(F.col("n") == 0))
 
 
@@ -163,8 +184,9 @@ def check_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int
     """Exact row count of each table named in ``expected``."""
     frames = []
     for name, want in expected.items():
-        agg = tables[name].agg(F.count(F.lit(1)).alias("n"))
-        frames.append(result(agg, "row_count", name, "rows", _text(F.col("n")), str(int(want)),
+        df = tables[name]
+        frame = _single_row(df).select(table_metric(df, F.count(F.lit(1))).alias("n"))
+        frames.append(result(frame, "row_count", name, "rows", _text(F.col("n")), str(int(want)),
                              _status(F.col("n") == F.lit(int(want)))))
     return union_all(frames)
 
@@ -191,7 +213,8 @@ def check_date_ranges(
     for name, (column, lo, hi) in ranges.items():
         df = tables[name]
         d = _as_date(df, column)
-        agg = df.agg(F.min(d).alias("lo"), F.max(d).alias("hi"))
+        bounds = table_metrics(df, lo=F.min(d), hi=F.max(d))
+        agg = _single_row(df).select(bounds.getField("lo").alias("lo"), bounds.getField("hi").alias("hi"))
         observed = F.concat(F.col("lo").cast("string"), F.lit(".."), F.col("hi").cast("string"))
         passed = (F.col("lo") >= F.lit(lo).cast("date")) & (F.col("hi") <= F.lit(hi).cast("date"))
         frames.append(result(agg, "date_range", name, column, observed, f"{lo}..{hi}", _status(passed)))
@@ -220,7 +243,7 @@ def scan_forbidden_terms(
     Matches inside longer words and across adjacent columns count. Tables
     without text columns are skipped; a final row totals all tables.
     """
-    frames = []
+    counts = []
     for name, df in tables.items():
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
         if not text_cols:
@@ -232,10 +255,14 @@ def scan_forbidden_terms(
             hit = cond if hit is None else (hit | cond)
         if hit is None:
             hit = F.lit(False)
-        frames.append(df.agg(count_if(hit).alias("n")).select(F.lit(name).alias("t"), "n"))
-    per_table = union_all(frames)
-    total = per_table.agg(F.sum("n").cast("bigint").alias("n")).select(F.lit("all").alias("t"), "n")
-    rows = per_table.unionByName(total)
+        counts.append((name, table_metric(df, count_if(hit)), df))
+    one = _single_row(counts[0][2])
+    total = None
+    for _, n, _ in counts:
+        total = n if total is None else total + n
+    rows = one.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("t"), n.alias("n")) for name, n, _ in counts
+    ] + [F.struct(F.lit("all").alias("t"), total.alias("n"))])).alias("r")).select("r.t", "r.n")
     return result(rows, "forbidden_terms", F.col("t"), "rows", _text(F.col("n")), "0", _status(F.col("n") == 0))
 
 
@@ -243,9 +270,11 @@ def scan_forbidden_terms(
 
 def check_lookup_size(lookup: DataFrame, rows: int = 75, products: int = 42) -> DataFrame:
     """Lookup row count and distinct product codes match their expectations."""
-    agg = lookup.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("anonymized_product_code").alias("distinct_products"),
+    figures = table_metrics(
+        lookup, rows=F.count(F.lit(1)), distinct_products=F.countDistinct("anonymized_product_code")
+    )
+    agg = _single_row(lookup).select(
+        figures.getField("rows").alias("rows"), figures.getField("distinct_products").alias("distinct_products")
     )
     pairs = agg.select(F.explode(F.array(
         F.struct(F.lit("rows").alias("s"), F.col("rows").alias("n"), F.lit(int(rows)).cast("bigint").alias("e")),
@@ -261,11 +290,15 @@ def check_mapping_coverage(
 ) -> DataFrame:
     """Mapped lines equal the expectation (default: all lines); none unmapped or in review."""
     s = F.col(status_col)
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("total"),
-        count_if(s == "mapped").alias("mapped"),
-        count_if(s == "unmapped").alias("unmapped"),
-        count_if(s == "review_required").alias("review_required"),
+    figures = table_metrics(
+        lines,
+        total=F.count(F.lit(1)),
+        mapped=count_if(s == "mapped"),
+        unmapped=count_if(s == "unmapped"),
+        review_required=count_if(s == "review_required"),
+    )
+    agg = _single_row(lines).select(
+        *[figures.getField(k).alias(k) for k in ("total", "mapped", "unmapped", "review_required")]
     )
     want_mapped = F.col("total") if expected_mapped is None else F.lit(int(expected_mapped)).cast("bigint")
     rows = agg.select(F.explode(F.array(
@@ -402,11 +435,9 @@ def check_state_sentinel(
 
 def check_core_subset_size(core: DataFrame, full: DataFrame) -> DataFrame:
     """The core-commerce table has at most as many rows as the table of all orders."""
-    counts = core.agg(F.count(F.lit(1)).alias("n")).select(F.lit("core").alias("k"), "n").unionByName(
-        full.agg(F.count(F.lit(1)).alias("n")).select(F.lit("full").alias("k"), "n"))
-    both = counts.agg(
-        F.max(F.when(F.col("k") == "core", F.col("n"))).alias("core"),
-        F.max(F.when(F.col("k") == "full", F.col("n"))).alias("full"),
+    both = _single_row(core).select(
+        table_metric(core, F.count(F.lit(1))).alias("core"),
+        table_metric(full, F.count(F.lit(1))).alias("full"),
     )
     return result(both, "core_subset", "shop_orders_core", "rows", _text(F.col("core")),
                   F.concat(F.lit("<= "), _text(F.col("full"))), _status(F.col("core") <= F.col("full")))

@@ -177,7 +177,7 @@ class ValidationRun:
 
 def run_validation(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | RawTables,
     details_dir: str | None = None,
     raise_on_failure: bool = False,
     suite=SUITE,
@@ -185,32 +185,52 @@ def run_validation(
 ) -> ValidationRun:
     """Run every check, keep the detail rows, and roll them up per group.
 
-    Each check runs as its own Spark job, so one that cannot run (a missing or
-    unreadable table) fails its group without stopping the others. The checks
-    are independent, so up to ``parallel_checks`` of them are submitted at
-    once from separate threads and share the cluster. A check's result is a
-    handful of rows, which is all that reaches the driver. When
-    ``details_dir`` is given the detail rows are stored there as a versioned
-    ``check_results`` table.
+    All checks run as one query, in which each raw table is scanned once for
+    the figures of every row-level check. A check that cannot be built (a
+    missing table) fails its group; if the combined query fails, the checks
+    are run apart, up to ``parallel_checks`` at once, so that only the ones
+    that cannot run fail their groups. A check's result is a handful of rows,
+    which is all that reaches the driver. When ``details_dir`` is given the
+    detail rows are stored there as a versioned ``check_results`` table.
     """
 
-    def run_one(check):
-        try:
-            return check(spark, source_dir).collect(), None
-        except Exception as exc:  # a failing check must not stop the suite
-            return [], exc
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
-        outcomes = list(pool.map(run_one, [check for _, check in suite]))
     detail_rows: list[Row] = []
     not_run: dict[str, int] = {}
     errors: dict[str, str] = {}
-    for (group, check), (rows, exc) in zip(suite, outcomes):
-        detail_rows.extend(rows)
-        if exc is not None:
-            not_run[group] = not_run.get(group, 0) + 1
-            errors[check.__name__] = f"{type(exc).__name__}: {exc}"
-            log.warning("check %s could not run: %s", check.__name__, exc)
+
+    def failed(group: str, check, exc: Exception) -> None:
+        not_run[group] = not_run.get(group, 0) + 1
+        errors[check.__name__] = f"{type(exc).__name__}: {exc}"
+        log.warning("check %s could not run: %s", check.__name__, exc)
+
+    raw = _raw(spark, source_dir)  # one scan object per table, shared by every check
+    built = []
+    for group, check in suite:
+        try:
+            built.append((group, check, check(spark, raw)))
+        except Exception as exc:  # e.g. a missing table: fails its group only
+            failed(group, check, exc)
+    try:
+        # One query for the whole suite: the per-table figures of all row-level
+        # checks are scalar subqueries, which Catalyst merges into one
+        # aggregate per table, so each table is scanned once.
+        if built:
+            detail_rows = quality.union_all([frame for _, _, frame in built]).collect()
+    except Exception:  # some check fails at run time: run them apart to isolate it
+        def run_one(item):
+            group, check, frame = item
+            try:
+                return frame.collect(), None
+            except Exception as exc:
+                return [], exc
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
+            outcomes = list(pool.map(run_one, built))
+        detail_rows = []
+        for (group, check, _), (rows, exc) in zip(built, outcomes):
+            detail_rows.extend(rows)
+            if exc is not None:
+                failed(group, check, exc)
     details = spark.createDataFrame(detail_rows, RESULT_SCHEMA)
     if details_dir is not None:
         storage.replace_table(details.coalesce(1), os.path.join(details_dir, "check_results"))
