@@ -256,6 +256,10 @@ def scan_forbidden_terms(
         if hit is None:
             hit = F.lit(False)
         counts.append((name, table_metric(df, count_if(hit)), df))
+    if not counts:  # no table has text: only the total row, which is 0
+        spark = next(iter(tables.values())).sparkSession
+        zero = spark.range(1).select(F.lit("all").alias("t"), F.lit(0).cast("bigint").alias("n"))
+        return result(zero, "forbidden_terms", F.col("t"), "rows", _text(F.col("n")), "0", _status(F.col("n") == 0))
     one = _single_row(counts[0][2])
     total = None
     for _, n, _ in counts:

@@ -114,3 +114,8 @@ def test_summary_counts_checks_that_could_not_run(spark):
                for r in q.quality_summary(spark, results, {"3.2": 1}).collect()}
     assert summary["3.5"] == (0, "PASS") and summary["3.2"] == (1, "FAIL") and summary["all"] == (1, "FAIL")
     assert len(summary) == 9
+
+
+def test_forbidden_terms_without_text_columns(spark):
+    numbers = spark.createDataFrame([(1, 2.0)], "a long, b double")
+    assert _rows(q.scan_forbidden_terms({"numbers": numbers})) == [("forbidden_terms", "all", "rows", "0", "0", "PASS")]
