@@ -6,7 +6,7 @@ summed as given: no status filter, refund netting or currency conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import exact_sum, ratio, surrogate_key, utc_date, utc_month
@@ -157,31 +157,22 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """One row comparing revenue totals of orders, days, months and customers.
 
-    Each total is a one-row global aggregate; the five are stacked and folded
-    into one row by a final aggregate, so no cross join is planned.
+    Each total is a scalar subquery over its model; the two over the order
+    rows are merged by Catalyst into one scan. No join is needed to put the
+    totals side by side.
     """
-    parts = [
-        orders.agg(F.count(F.lit(1)).cast("double").alias("v")).withColumn("k", F.lit("order_rows")),
-        orders.agg(exact_sum("revenue").alias("v")).withColumn("k", F.lit("orders_revenue")),
-        daily.agg(exact_sum("revenue").alias("v")).withColumn("k", F.lit("daily")),
-        monthly.agg(exact_sum("revenue").alias("v")).withColumn("k", F.lit("monthly")),
-        customers.agg(exact_sum("total_revenue").alias("v")).withColumn("k", F.lit("customer")),
-        facts.agg(F.count(F.lit(1)).cast("double").alias("v")).withColumn("k", F.lit("fact_rows")),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-
-    def pick(name: str):
-        return F.max(F.when(F.col("k") == name, F.col("v")))
-
-    row = stacked.agg(
-        pick("order_rows").cast("bigint").alias("order_rows"),
-        pick("orders_revenue").alias("orders_revenue"),
-        pick("daily").alias("daily_revenue_total"),
-        pick("monthly").alias("monthly_revenue_total"),
-        pick("customer").alias("customer_revenue_total"),
-        pick("fact_rows").cast("bigint").alias("fact_rows"),
+
+    def total(df: DataFrame, expr: Column) -> Column:
+        return df.agg(expr.alias("v")).scalar()
+
+    rows = F.count(F.lit(1))
+    row = orders.sparkSession.range(1).select(
+        total(orders, rows).alias("order_rows"),
+        total(orders, exact_sum("revenue")).alias("orders_revenue"),
+        total(daily, exact_sum("revenue")).alias("daily_revenue_total"),
+        total(monthly, exact_sum("revenue")).alias("monthly_revenue_total"),
+        total(customers, exact_sum("total_revenue")).alias("customer_revenue_total"),
+        total(facts, rows).alias("fact_rows"),
     )
     base = F.col("orders_revenue")
     tol = F.greatest(F.abs(base) * F.lit(rel_tol), F.lit(rel_tol))
