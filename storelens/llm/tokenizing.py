@@ -37,6 +37,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         # No special tokens are added; places then count the space that a word may start with.
         self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunk, self.overlap = chunk, overlap
         self.by_piece = self._drops_white_space(path)
         self.known: dict[bytes, bytes] = {}
@@ -82,13 +83,13 @@ class TextEncoder:
     def long_ids(self, text: str) -> np.ndarray:
         """The ids of a text of any length, encoded in overlapping chunks."""
         done: list[np.ndarray] = []
-        begin, end = 0, min(len(text), self.chunk)
+        begin, end = 0, self._end(text, self.chunk)
         ids, words = self._encode(text, begin, end)
         while end < len(text):
             overlap = self.overlap
             while True:
                 cut = max(begin, end - overlap)
-                next_end = min(len(text), end + max(self.chunk, overlap))
+                next_end = self._end(text, end + max(self.chunk, overlap))
                 next_ids, next_words = self._encode(text, cut, next_end)
                 # The last word may go on behind the end of its chunk.
                 common = np.intersect1d(words[words >= cut][:-1], next_words)
@@ -103,6 +104,14 @@ class TextEncoder:
             ids, words, end = next_ids, next_words, next_end
         return np.concatenate([*done, ids])
 
+    def _end(self, text: str, end: int) -> int:
+        """The end of a chunk, moved behind an added token that it would cut."""
+        for token in self.added:
+            at = text.find(token, max(0, end - len(token) + 1), end + len(token) - 1)
+            if at >= 0:
+                end = at + len(token)
+        return min(len(text), end)
+
     def _encode(self, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a chunk, and for each id the place where it starts a word, or -1 within a word."""
         found = self.tokenizer.encode(text[begin:end], add_special_tokens=False)
