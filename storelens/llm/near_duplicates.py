@@ -6,9 +6,10 @@ threshold, and a group is all that links connect. The steps:
 1. Each text becomes its set of shingle hashes, a MinHash signature and the hashes of the
    signature's bands. Texts with the same set are one node from here on.
 2. Sets that agree on a whole band are candidates. In each band bucket, every member is first
-   compared with one of them. Members that end up connected need no further comparison;
-   only the remaining ones meet the rest of their bucket. A bucket of copies thus costs as many
-   comparisons as it has members.
+   compared with its most connected one, the centre. Members linked with it need no further
+   comparison with each other. One that is not can only be like another member if both differ
+   from the centre in the same shingles, so only such pairs are compared (see ``_remaining``).
+   A bucket of many edited copies thus needs about as many comparisons as it has members.
 3. A candidate's signatures are compared batch by batch. As soon as the posterior probability
    that the similarity reaches the threshold falls below ``MISS``, the pair is dropped.
 4. Survivors are confirmed on their full shingle sets.
@@ -131,43 +132,105 @@ def may_be_similar(a: str, b: str, threshold: float) -> Column:
     return verify(a, b)
 
 
-def _with_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The full shingle sets of the wanted set ids, read again from one text of each."""
     schema = StructType([StructField("set_id", LongType()), StructField("shingles", ArrayType(LongType()))])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
         for batch in batches:
-            found = [s for s in shingle_sets(batch.column("text"), words, alphabet)]
-            arrays = [pa.array([_set_id(s) for s in found], pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+            found = list(shingle_sets(batch.column("text"), words, alphabet))
+            ids = pa.array([_set_id(s) for s in found], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=schema.names
+            )
 
     texts = broadcast_if_small(written(sets.join(wanted, "set_id").select("text_key", "doc_id"), "near_duplicates"))
     keyed = docs.select("text", text_key().alias("text_key"), F.col("doc_id").alias("__id"))
     same = (keyed["text_key"] == texts["text_key"]) & keyed["__id"].eqNullSafe(texts["doc_id"])
-    return keyed.join(texts, same, "left_semi").select("text").mapInArrow(collect, schema).dropDuplicates(["set_id"])
+    found = keyed.join(texts, same, "left_semi").select("text").mapInArrow(collect, schema)
+    return written(found.dropDuplicates(["set_id"]), "near_duplicates")
 
 
-def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, threshold: float) -> DataFrame:
+def _links(sets: DataFrame, full: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of set ids whose similarity reaches the threshold."""
     marks = sets.select("set_id", "signature", "n_shingles")
     a, b = (marks.select(*[F.col(c).alias(f"{c}_{side}") for c in marks.columns]) for side in "ab")
     sizes = F.least("n_shingles_a", "n_shingles_b") >= threshold * F.greatest("n_shingles_a", "n_shingles_b") - 1e-6
-    likely = written(
+    likely = (
         pairs.join(a, F.col("a") == F.col("set_id_a"))
         .join(b, F.col("b") == F.col("set_id_b"))
         .where(sizes)
         .where(may_be_similar("signature_a", "signature_b", threshold))
-        .select("a", "b"),
-        "near_duplicates",
+        .select("a", "b")
     )
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    full = written(_with_sets(docs, sets, wanted, words), "near_duplicates")
-    x, y = full.toDF("a", "set_a"), full.toDF("b", "set_b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - common
-    percent = round(100 * threshold)
-    return likely.join(x, "a").join(y, "b").where(100 * common >= percent * either).select("a", "b")
+    compared = likely.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+    return written(compared.where(100 * common >= round(100 * threshold) * either).select("a", "b"), "near_duplicates")
+
+
+def _remaining(stars: DataFrame, links: DataFrame, full: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of bucket members that may be similar although one is not linked with their centre.
+
+    Let D(x) be the shingles in which x and the centre c differ, and f = (1 - t) / (1 + t) for the
+    threshold t. Similar x and y differ in at most f (|x| + |y|) shingles, while an unlinked x has
+    |D(x)| > f (|x| + |c|). Hence D(x) and D(y) share more than (|D(y)| + f (|c| - |y|)) / 2 shingles,
+    and at least |D(y)| - |y| (1 - t) / t. All but that many of D(y), plus one, must then hold a shared
+    one, and y is looked up by these alone. Those that y has and c lacks come first: few others
+    have them. For a given x the count of shared shingles is known exactly, which shortens the list
+    further. No similar pair is lost.
+    """
+    f, most = (1 - threshold) / (1 + threshold), (1 - threshold) / threshold
+    placed = (
+        stars.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
+        .join(full.toDF("a", "centre"), "a")
+        .join(full.toDF("b", "own"), "b")
+        .join(groups.toDF("b", "group"), "b", "left")
+        .select(
+            "a",
+            "b",
+            F.coalesce("group", "b").alias("group"),
+            F.coalesce("linked", F.lit(False)).alias("linked"),
+            F.size("own").alias("size"),
+            (F.size("centre") - F.size("own")).alias("larger"),
+            F.concat(F.array_except("own", "centre"), F.array_except("centre", "own")).alias("differing"),
+        )
+    )
+    few = F.least(F.ceil((F.size("differing") - f * F.col("larger")) / 2 + 1e-6), F.floor(most * F.col("size") + 1e-6) + 1)
+    x = placed.where("not linked").select(
+        "a",
+        F.col("b").alias("x"),
+        F.col("group").alias("x_group"),
+        F.col("size").alias("x_size"),
+        F.size("differing").alias("x_differs"),
+        F.explode("differing").alias("shingle"),
+    )
+    first = F.slice("differing", F.lit(1), few.cast("int"))
+    y = placed.select(
+        "a", "b", "group", "size", F.size("differing").alias("differs"), F.posexplode(first).alias("place", "shingle")
+    )
+    shared = F.ceil((F.col("x_differs") + F.col("differs") - f * (F.col("x_size") + F.col("size"))) / 2 - 1e-6)
+    near = (F.least("size", "x_size") >= threshold * F.greatest("size", "x_size") - 1e-6) & (
+        F.col("place") + shared <= F.col("differs")
+    )
+    return (
+        x.join(y, ["a", "shingle"])
+        .where((F.col("group") != F.col("x_group")) & near)
+        .select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _centres(crowded: DataFrame) -> DataFrame:
+    """The member of each bucket that the others are first compared with: that with most bucket mates in all.
+
+    Edited copies of a text are often more like the text than like each other; the text
+    then shares more bands, and comparing with it connects them all.
+    """
+    mates = crowded.groupBy("set_id").agg(F.sum("size").alias("mates"))
+    most = F.max(F.struct("mates", "set_id")).alias("most")
+    return crowded.join(mates, "set_id").groupBy("band").agg(most).select("band", F.col("most.set_id").alias("first"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -183,26 +246,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     rows = written(sketches(docs, words), "near_duplicates")
     sets = written(rows.where("set_id is not null").dropDuplicates(["set_id"]), "near_duplicates")
     members = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    buckets = written(members.join(shared.where("first < last").select("band", "first"), "band"), "near_duplicates")
-
-    stars = buckets.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = written(_links(docs, sets, stars, words, threshold), "near_duplicates")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    crowded = written(members.join(shared, "band"), "near_duplicates")
+    buckets = written(crowded.join(_centres(crowded), "band").select("band", "set_id", "first"), "near_duplicates")
+
+    full = _full_sets(docs, sets, buckets.select("set_id").distinct(), words)
+    stars = buckets.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    stars = written(stars.distinct(), "near_duplicates")
+    links = _links(sets, full, stars, threshold)
     groups = components(links)
-
-    placed = buckets.join(groups.toDF("set_id", "own"), "set_id", "left").join(groups.toDF("first", "main"), "first", "left")
-    placed = placed.select("band", "set_id", "first", F.coalesce("own", "set_id").alias("own"), F.coalesce("main", "first").alias("main"))
-    apart = written(placed.where("own <> main").select("band", F.col("set_id").alias("x"), F.col("own").alias("x_own")), "near_duplicates")
-    if not apart.isEmpty():
-        rest = (
-            apart.join(placed.where("set_id <> first"), "band")
-            .where("x_own <> own")
-            .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
-            .distinct()
-        )
-        more = written(_links(docs, sets, rest, words, threshold), "near_duplicates")
-        if not more.isEmpty():
-            groups = components(links.unionByName(more))
+    more = _links(sets, full, _remaining(stars, links, full, groups, threshold), threshold)
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
 
     named = rows.join(groups.toDF("set_id", "group"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("size"))
