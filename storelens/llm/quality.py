@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,11 +102,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
 def quality(text: str | Column, weights: np.ndarray) -> Column:
     """Probability (0 to 1) that a text is of good quality; an empty or NULL text gets that of the constant."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         parts = [np.zeros(0)]
-        for grams, ends in text_buckets(pa.array(texts, pa.large_string(), from_pandas=True)):
+        for grams, ends in text_buckets(texts):
             parts.append(np.add.reduceat(weights[grams].astype(np.float64), ends[:-1]) / np.sqrt(np.diff(ends)))
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30))))
 
     return score(text)

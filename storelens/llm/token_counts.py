@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +18,12 @@ def token_count(text: str | Column, tokenizer: str) -> Column:
     are expanded by the worker that reads it.
     """
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(tokenizer)
         for texts in batches:
-            yield pd.Series([len(encoder.ids(t.encode())) // 4 if t else 0 for t in texts], dtype="int64")
+            texts = texts.cast(pa.large_binary())
+            yield pa.array([len(encoder.ids(text.as_py() or b"")) // 4 for text in texts], pa.int64())
 
     return count(text)
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ CHANCE = 0.05
 OPENING, CLOSING = "\"'“„«‚‘»", "\"'”“»’‘«"
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”„«»‚‘’¡¿…–—"
 #: Words remembered per worker process before the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 class ToxicTerms:
@@ -160,12 +161,12 @@ def _fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, ridge: float = 1.0) ->
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:
     """Probability (0 to 1) that a text is toxic; a NULL or empty text gets that of a text without terms."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = ToxicTerms(model.terms)
         weights = np.array(model.weights)
         for batch in batches:
-            x = np.array([finder.features(text) for text in batch]).reshape(-1, 4)
-            yield pd.Series(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))))
+            x = np.array([finder.features(text.as_py()) for text in batch]).reshape(-1, 4)
+            yield pa.array(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1]))))
 
     return score(text)
