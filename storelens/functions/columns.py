@@ -6,7 +6,7 @@ code generation and never cross into Python at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Text that stands in for a NULL input of a surrogate key, so that a NULL and an
@@ -43,9 +43,19 @@ def pct(a: str | Column, b: str | Column, places: int = 2) -> Column:
     return F.round(F.try_divide(F.lit(100.0) * _col(a), _col(b)), places)
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column computed in decimal arithmetic; NULL if all NULL."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+def exact_sum(c: str | Column, window: WindowSpec | None = None) -> Column:
+    """Sum of a double column (over a window), exact to six decimals; NULL if all values are NULL.
+
+    What a value has beyond the decimal type (smaller digits, NaN, infinities, very
+    large numbers) is summed apart and added, so every value reaches the total.
+    """
+    value = _col(c).cast("double")
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
+    exact, rest = F.sum(exact), F.sum(rest)
+    if window is not None:
+        exact, rest = exact.over(window), rest.over(window)
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + rest
 
 
 def utc_date(c: str | Column) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers that keep a shuffle balanced when one key value is very common."""
+"""Joins whose result keeps every row of the left side once."""
 
 from __future__ import annotations
 
@@ -9,19 +9,9 @@ from pyspark.sql import functions as F
 def left_join_unique(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join ``right`` (at most one row per non-NULL ``key``) onto ``left``.
 
-    A NULL key never matches, yet a plain shuffle join still sends every
-    NULL-keyed row to one reducer. Guest orders (NULL customer) or rows missing
-    an id can be a large share of a table, so NULL keys are given a join key
-    derived from the row's own content (deterministic, so a retried task routes
-    rows the same way) that spreads them over all partitions, and a residual
-    condition keeps them from matching anything. A hot non-NULL key is left to
-    adaptive execution, which splits skewed partitions of the left side.
+    Only the key is looked at, so columns that nobody reads never leave the scan. A key
+    that holds many rows, NULL among them, is left to adaptive execution, which splits
+    its partition of the left side.
     """
-    spread = F.when(
-        F.col(key).isNull(),
-        F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string")),
-    ).otherwise(F.col(key).cast("string"))
-    lhs = left.withColumn("_join_key", spread)
-    rhs = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_right_key")
-    cond = (lhs["_join_key"] == rhs["_right_key"].cast("string")) & lhs[key].isNotNull()
-    return lhs.join(rhs, cond, "left").drop("_join_key", "_right_key")
+    named = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_right_key")
+    return left.join(named, left[key] == named["_right_key"], "left").drop("_right_key")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import (
-    EXACT_SUM_TYPE,
     exact_sum,
     pct,
     ratio,
@@ -174,18 +173,15 @@ RECENCY_MAX_DAYS = (90, 180, 365, 545)
 FREQUENCY_MIN_ORDERS = (5, 4, 3, 2)
 MONETARY_MIN_REVENUE = (300.0, 150.0, 75.0, 30.0)
 
-SEGMENTS = (
-    "champions",
-    "loyal_customers",
-    "cant_lose_them",
-    "potential_loyalists",
-    "need_attention",
-    "at_risk",
-    "new_customers",
-    "promising",
-    "about_to_sleep",
-    "hibernating",
-)
+#: Segment names by recency score, each for few, some and many orders (frequency 1-2, 3 and 4-5).
+SEGMENT_NAMES = {
+    1: ("hibernating", "at_risk", "cant_lose_them"),
+    2: ("hibernating", "at_risk", "cant_lose_them"),
+    3: ("about_to_sleep", "need_attention", "loyal_customers"),
+    4: ("promising", "potential_loyalists", "loyal_customers"),
+    5: ("new_customers", "potential_loyalists", "champions"),
+}
+SEGMENTS = tuple(sorted({name for names in SEGMENT_NAMES.values() for name in names}))
 
 
 def _score(value, bounds, cmp) -> F.Column:
@@ -197,20 +193,9 @@ def _score(value, bounds, cmp) -> F.Column:
 
 
 def segment_of(r: F.Column, f: F.Column) -> F.Column:
-    """One of ten segment names from recency and frequency scores."""
-    high_f, mid_f = f >= 4, f == 3
-    return (
-        F.when((r == 5) & high_f, "champions")
-        .when(r.isin(3, 4) & high_f, "loyal_customers")
-        .when(r.isin(1, 2) & high_f, "cant_lose_them")
-        .when(r.isin(4, 5) & mid_f, "potential_loyalists")
-        .when((r == 3) & mid_f, "need_attention")
-        .when(r.isin(1, 2) & mid_f, "at_risk")
-        .when(r == 5, "new_customers")
-        .when(r == 4, "promising")
-        .when(r == 3, "about_to_sleep")
-        .when(r.isin(1, 2), "hibernating")
-    )
+    """The segment name of a recency and a frequency score (1 to 5 each)."""
+    table = F.array(*[F.array(*map(F.lit, SEGMENT_NAMES[score])) for score in range(1, 6)])
+    return F.element_at(F.element_at(table, r), F.greatest(F.least(f, F.lit(4)) - 1, F.lit(1)))
 
 
 def rfm_segments(dimension: DataFrame, as_of: str | dt.date = "2020-12-31") -> DataFrame:
@@ -301,7 +286,7 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
     monthly = (
         orders.where(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
         .groupBy("customer_id", utc_month("order_timestamp").alias("order_month"))
-        .agg(F.sum(F.col("revenue").cast(EXACT_SUM_TYPE)).alias("revenue"))
+        .agg(exact_sum("revenue").alias("revenue"))
     )
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
     offsets = monthly.select(
@@ -312,7 +297,7 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
     )
     cells = offsets.groupBy("cohort_month", "months_since_first_order").agg(
         F.count(F.lit(1)).alias("active_customers"),
-        F.sum("revenue").alias("revenue"),
+        exact_sum("revenue").alias("revenue"),
     )
     by_cohort = Window.partitionBy("cohort_month")
     running = by_cohort.orderBy("months_since_first_order").rowsBetween(Window.unboundedPreceding, 0)
@@ -323,6 +308,6 @@ def cohort_revenue(orders: DataFrame) -> DataFrame:
         "months_since_first_order",
         size.alias("cohort_size"),
         "active_customers",
-        F.col("revenue").cast("double").alias("revenue"),
-        ratio(F.sum("revenue").over(running).cast("double"), size).alias("cumulative_revenue_per_customer"),
+        "revenue",
+        ratio(exact_sum("revenue", running), size).alias("cumulative_revenue_per_customer"),
     )

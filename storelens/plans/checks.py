@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storelens.operators import quality
@@ -189,12 +190,12 @@ def run_validation(
     the figures of every row-level check. A check that cannot be built (a
     missing table) fails its group; if the combined query fails, the checks
     are run apart, up to ``parallel_checks`` at once, so that only the ones
-    that cannot run fail their groups. A check's result is a handful of rows,
-    which is all that reaches the driver. When ``details_dir`` is given the
-    detail rows are stored there as a versioned ``check_results`` table.
+    that cannot run fail their groups. The detail rows, which may be many when a
+    column is damaged, are written by Spark as a versioned ``check_results`` table
+    under ``details_dir`` (default: a fresh folder in the session's shared folder).
+    The groups that fail are always logged as an error.
     """
 
-    detail_rows: list[Row] = []
     not_run: dict[str, int] = {}
     errors: dict[str, str] = {}
 
@@ -210,34 +211,40 @@ def run_validation(
             built.append((group, check, check(spark, raw)))
         except Exception as exc:  # e.g. a missing table: fails its group only
             failed(group, check, exc)
+    if details_dir is None:
+        details_dir = os.path.join(storage.shared_dir(spark), "storelens", "checks", uuid.uuid4().hex)
+    table_dir = os.path.join(details_dir, "check_results")
+    none = spark.createDataFrame([], RESULT_SCHEMA)
     try:
         # One query for the whole suite: the per-table figures of all row-level
         # checks are scalar subqueries, which Catalyst merges into one
         # aggregate per table, so each table is scanned once.
-        if built:
-            detail_rows = quality.union_all([frame for _, _, frame in built]).collect()
+        version = storage.replace_table(quality.union_all([none, *[frame for _, _, frame in built]]), table_dir)
     except Exception:  # some check fails at run time: run them apart to isolate it
         def run_one(item):
-            group, check, frame = item
+            _, check, frame = item
             try:
-                return frame.collect(), None
+                return storage.replace_table(frame, os.path.join(details_dir, "apart", check.__name__)), None
             except Exception as exc:
-                return [], exc
+                return None, exc
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
             outcomes = list(pool.map(run_one, built))
-        detail_rows = []
-        for (group, check, _), (rows, exc) in zip(built, outcomes):
-            detail_rows.extend(rows)
-            if exc is not None:
+        parts = [none]
+        for (group, check, _), (part, exc) in zip(built, outcomes):
+            if exc is None:
+                parts.append(storage.read_version(spark, part, RESULT_SCHEMA))
+            else:
                 failed(group, check, exc)
-    details = spark.createDataFrame(detail_rows, RESULT_SCHEMA)
-    if details_dir is not None:
-        storage.replace_table(details.coalesce(1), os.path.join(details_dir, "check_results"))
+        version = storage.replace_table(quality.union_all(parts), table_dir)
+    details = storage.read_version(spark, version, RESULT_SCHEMA)
     summary = quality.quality_summary(spark, details, not_run)
     run = ValidationRun(summary=summary, details=details, errors=errors)
+    failing = [row.group_id for row in summary.where("status = 'FAIL' AND group_id <> 'all'").collect()]
+    if failing:
+        log.error("raw-data validation failed in groups %s", ", ".join(sorted(failing)))
     if raise_on_failure and not run.passed:
-        raise ValidationFailed(f"raw-data validation failed; could not run: {sorted(errors)}")
+        raise ValidationFailed(f"raw-data validation failed in {sorted(failing)}; could not run: {sorted(errors)}")
     return run
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import utc_date
 from storelens.operators import channels, customers, dimensions, marketing, orders, staging
+from storelens.sources.files import PRODUCT_LOOKUP_TYPES, empty_as_null
 from storelens.sources.raw import RawTables
 
 
@@ -96,7 +97,7 @@ class Models:
         return self._stage("stage_retail_sales")
 
     def product_lookup(self) -> DataFrame:
-        return self.raw.product_map
+        return empty_as_null(self.raw.product_map, PRODUCT_LOOKUP_TYPES)
 
     # intermediate
     @_shared

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -139,27 +140,41 @@ def _step_marker(run_dir: str, step: str) -> str:
     return os.path.join(run_dir, "steps", step)
 
 
+def _open_run(spark: SparkSession, root: str) -> str:
+    """Id of the last started run if its last step is not recorded, else of a new run, which is noted."""
+    started = os.path.join(root, "started")
+    if storage.table_exists(spark, started):
+        last = storage.read_table(spark, started).first().run_id
+        if not storage.table_exists(spark, _step_marker(os.path.join(root, "runs", last), STEPS[-1])):
+            return last
+    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d}-{uuid.uuid4().hex[:8]}"
+    storage.replace_table(spark.range(1).select(F.lit(run_id).alias("run_id")), started)
+    return run_id
+
+
 def nightly_refresh(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
     run_id: str | None = None,
     fail_on_validation: bool = False,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Load all exports, validate them, rebuild every model and run the declared tests.
 
-    Each finished step writes a small record under ``<target>/runs/<run_id>``;
-    running again with the same ``run_id`` (default: today's UTC date) skips
-    the steps already recorded, so a run stopped part-way resumes where it
-    stopped. Validation failures are reported and, with
-    ``fail_on_validation``, stop the run before the build.
+    Each finished step writes a small record under ``<target>/runs/<run_id>``, and a
+    run with the same ``run_id`` skips the recorded steps. Without a ``run_id``, the last
+    run is resumed if it stopped part-way; otherwise a new one starts. Validation
+    failures are reported and, with ``fail_on_validation``, stop the run before the
+    build; the next run then validates again. ``fmt`` is the exports' format.
     """
     from storelens.plans.checks import run_validation
     from storelens.plans.loads import load_product_lookup, load_raw_tables
     from storelens.plans.model_tests import all_declared_tests
 
     root = target if target is not None else storage.scoped_dir(spark, "nightly", source_dir)
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+    if run_id is None:
+        run_id = _open_run(spark, root)
     run_dir = os.path.join(root, "runs", run_id)
     raw_dir = os.path.join(root, "raw")
     raw = RawTables(spark, raw_dir, layout="versioned")
@@ -178,8 +193,8 @@ def nightly_refresh(
             results.append(Row(step=step, status=prior.status, detail=f"resumed: {prior.detail}"))
             continue
         if step == "load":
-            audit = load_raw_tables(spark, source_dir, target=raw_dir).collect()
-            storage.replace_table(load_product_lookup(spark, source_dir), os.path.join(raw_dir, "product_map"))
+            audit = load_raw_tables(spark, source_dir, target=raw_dir, fmt=fmt).collect()
+            storage.replace_table(load_product_lookup(spark, source_dir, fmt), os.path.join(raw_dir, "product_map"))
             errors = [r.table_name for r in audit if r.status == "ERROR"]
             status, detail = ("FAIL" if errors else "PASS"), f"errors: {errors}"
             if errors:
@@ -191,7 +206,6 @@ def nightly_refresh(
             status = verdict.get("all", "FAIL")
             detail = ", ".join(f"{g}={s}" for g, s in sorted(verdict.items()))
             if status == "FAIL" and fail_on_validation:
-                record(step, status, detail)
                 results.append(Row(step=step, status=status, detail=detail))
                 break
         elif step == "build":

@@ -22,7 +22,8 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read CSV with one header row against a declared, all-nullable schema.
 
-    Quoted fields may hold commas and doubled quotes. Empty fields are NULL.
+    Quoted fields may hold commas and doubled quotes. Empty fields are NULL, quoted
+    empty fields are empty text. Times without an offset are UTC in any session.
     ``multiline`` allows line breaks inside quoted fields but stops Spark from
     splitting a file across tasks, so it is off unless asked for.
     """
@@ -34,6 +35,7 @@ def read_typed_csv(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("enforceSchema", False)
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
@@ -42,10 +44,18 @@ def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet"
     """Read one raw export (``csv`` or ``parquet``) with its declared schema."""
     schema = schema_of(table)
     if fmt == "csv":
-        return read_typed_csv(spark, path, schema)
+        return read_typed_csv(spark, path, schema, multiline=True)
     return spark.read.schema(schema).parquet(path)
 
 
+def empty_as_null(lookup: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+    """A lookup with its column types, empty values turned into NULL."""
+    return lookup.select(*[
+        F.nullif(F.col(c).cast("string"), F.lit("")).cast(column_types.get(c, "string")).alias(c)
+        for c in lookup.columns
+    ])
+
+
 def read_lookup(
     spark: SparkSession, path: str, column_types: Mapping[str, str], fmt: str = "csv"
 ) -> DataFrame:
@@ -55,11 +65,7 @@ def read_lookup(
     the columns that are not text. Empty values become NULL in either format.
     """
     if fmt != "csv":
-        df = spark.read.parquet(path)
-        return df.select(*[
-            F.nullif(F.col(c).cast("string"), F.lit("")).cast(column_types.get(c, "string")).alias(c)
-            for c in df.columns
-        ])
+        return empty_as_null(spark.read.parquet(path), column_types)
     header = spark.read.option("header", True).csv(path).columns
     text = StructType([StructField(c, StringType()) for c in header])
     df = read_typed_csv(spark, path, text)

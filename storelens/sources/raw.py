@@ -15,9 +15,9 @@ from storelens.sources.schemas import schema_of
 from storelens.sources.storage import read_table
 
 
-def table_path(folder: str, table: str) -> str:
+def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     """Location of one stored table inside a folder of tables."""
-    return os.path.join(folder, f"{table}.parquet")
+    return os.path.join(folder, f"{table}.{fmt}")
 
 
 def scan_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,6 +53,6 @@ class RawTables:
     def _scan(self, table: str) -> DataFrame:
         if self.layout == "versioned":
             schema = schema_of(table)
-            df = read_table(self.spark, os.path.join(self.folder, table))
+            df = read_table(self.spark, os.path.join(self.folder, table), schema)
             return df.select(*[f.name for f in schema.fields])
         return scan_source(self.spark, self.folder, table)

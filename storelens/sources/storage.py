@@ -18,7 +18,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,22 +50,31 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and full folder, the same from any working directory."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def scoped_dir(spark: SparkSession, job: str, source: str) -> str:
     """Default state folder of a job over one source: separate sources never share state."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "storelens", job, digest)
 
 
-def new_version_name() -> str:
-    """A fresh version name that sorts after every earlier one."""
-    return f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def next_version_name(earlier: list[str]) -> str:
+    """A fresh version name that sorts after the given ones, whatever the clock says."""
+    last = max((int(os.path.basename(name)[1:].split("-")[0]) for name in earlier), default=0)
+    return f"{_VERSION_PREFIX}{last + 1:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Data folders of the committed versions of a table, oldest first (empty if none)."""
+    """Data folders of the committed versions of a table, oldest first (empty if there is no table)."""
     try:
         names = spark.read.text(os.path.join(table_dir, "commits", "*")).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [os.path.join(table_dir, "data", v) for v in sorted({r.value.strip() for r in names})]
 
@@ -104,7 +112,7 @@ def write_table(
     (Parquet footers carry row counts, so no column is read).
     """
     spark = df.sparkSession
-    version = new_version_name()
+    version = next_version_name(committed_versions(spark, table_dir))
     path = os.path.join(table_dir, "data", version)
     writer_df = df
     if partition_by is not None:
@@ -113,7 +121,7 @@ def write_table(
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).agg(F.count(F.lit(1))).first()[0] if count else None
+    rows = read_version(spark, path, df.schema).agg(F.count(F.lit(1))).first()[0] if count else None
     record = spark.range(1).select(F.lit(version).alias("value"))
     record.coalesce(1).write.mode("errorifexists").text(os.path.join(table_dir, "commits", version))
     return path, rows

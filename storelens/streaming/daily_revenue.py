@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.functions.columns import EXACT_SUM_TYPE, ratio, utc_date
+from storelens.functions.columns import exact_sum, ratio, utc_date
 from storelens.sources import storage
 from storelens.sources.schemas import schema_of
 
@@ -41,7 +41,7 @@ RESULT_COLUMNS = ("order_date", "order_count", "revenue", "quantity", "avg_order
 _LEDGER_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()),
     T.StructField("order_id", T.StringType()),
-    T.StructField("revenue", T.DecimalType(38, 6)),
+    T.StructField("revenue", T.DoubleType()),
     T.StructField("quantity", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -61,7 +61,7 @@ _DAILY_SCHEMA = T.StructType([
 def batch_contributions(batch: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     """Per (UTC day, order id) revenue and quantity of one micro-batch; NULL ids kept as NULL."""
     return batch.groupBy(utc_date(ts_col).alias("order_date"), F.col("order_id")).agg(
-        F.sum(F.col("revenue").cast(EXACT_SUM_TYPE)).alias("revenue"),
+        exact_sum("revenue").alias("revenue"),
         F.sum("quantity").alias("quantity"),
     )
 
@@ -70,7 +70,7 @@ def daily_from_ledger(ledger: DataFrame) -> DataFrame:
     """Daily measures from ledger rows: distinct non-NULL order ids, exact sums."""
     agg = ledger.groupBy("order_month", "order_date").agg(
         F.countDistinct("order_id").alias("order_count"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        exact_sum("revenue").alias("revenue"),
         F.sum("quantity").alias("quantity"),
     )
     return agg.withColumn("avg_order_value", ratio("revenue", "order_count"))
@@ -96,9 +96,19 @@ class DailyRevenueSink:
         ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_dir)
         return ledger.join(latest, ["batch_id", "attempt"], "left_semi")
 
+    def _attempts(self, spark: SparkSession, batch_id: int) -> list[str]:
+        """Names of the batch's committed attempts."""
+        try:
+            records = spark.read.text(os.path.join(self.commits_dir, f"{batch_id}-*")).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return [record.value.split(",")[1] for record in records]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        attempt = storage.new_version_name()
+        attempt = storage.next_version_name(self._attempts(spark, batch_id))
         contrib = batch_contributions(batch).withColumn("order_month", F.trunc("order_date", "month"))
         target = os.path.join(self.ledger_dir, f"batch_id={batch_id}", f"attempt={attempt}")
         contrib.write.mode("errorifexists").partitionBy("order_month").parquet(target)
@@ -125,30 +135,29 @@ class DailyRevenueSink:
     def result(self, spark: SparkSession) -> DataFrame:
         try:
             daily = storage.read_table(spark, self.daily_dir, _DAILY_SCHEMA)
-        except (FileNotFoundError, AnalysisException):  # no batch has run yet
+        except FileNotFoundError:  # no batch has run yet
             daily = spark.createDataFrame([], _DAILY_SCHEMA)
         return daily.select(*RESULT_COLUMNS)
 
 
 def start_daily_revenue_stream(
     spark: SparkSession,
-    landing_dir: str,
+    landing_path: str,
     state_dir: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the streaming job over core-order Parquet files arriving in ``landing_dir``.
+    """Start the streaming job over core-order Parquet files arriving in ``landing_path``.
 
-    Files are taken in arrival order; ``file_glob`` selects the order files
-    when the folder holds other exports too. Returns the running
+    The path is a folder, or a pattern that selects the order exports, files or
+    folders of part files, among others. Files are taken in arrival order. Returns the running
     ``StreamingQuery``. With ``available_now`` the query processes everything
     present and stops; otherwise it polls every minute.
     """
-    reader = spark.readStream.schema(schema_of("shop_orders_core")).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema_of("shop_orders_core"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir).select("timestamp", "order_id", "revenue", "quantity")
+    stream = reader.parquet(landing_path).select("timestamp", "order_id", "revenue", "quantity")
     sink = DailyRevenueSink(state_dir)
     writer = (
         stream.writeStream.foreachBatch(sink)
@@ -172,7 +181,8 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str |
     """
     if state_dir is None:
         state_dir = storage.scoped_dir(spark, "stream_daily_revenue", source_dir)
-    query = start_daily_revenue_stream(spark, source_dir, state_dir, file_glob="shop_orders_core*.parquet")
+    exports = os.path.join(storage.qualified(spark, source_dir), "shop_orders_core*.parquet")
+    query = start_daily_revenue_stream(spark, exports, state_dir)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from storelens.plans import model_tests, pipelines
+from storelens.sources.raw import RawTables
 
 
 def test_build_marts_publishes_views_and_tables(spark, sf_tiny, scratch_dir):
@@ -38,3 +41,17 @@ def test_nightly_run_resumes_after_a_stop(spark, sf_tiny, scratch_dir, monkeypat
     assert steps["build"].status == "PASS" and not steps["build"].detail.startswith("resumed")
     again = pipelines.nightly_refresh(spark, sf_tiny, scratch_dir, run_id="r1").collect()
     assert all(r.detail.startswith("resumed") for r in again)
+
+
+def test_a_second_run_loads_changed_exports_and_failed_validation_is_repeated(spark, sf_tiny, odd_dir, scratch_dir, monkeypatch):
+    def steps(source):
+        run = pipelines.nightly_refresh(spark, source, scratch_dir, fail_on_validation=True).collect()
+        return [(r.step, r.detail.startswith("resumed")) for r in run]
+
+    assert steps(sf_tiny) == [("load", False), ("validate", False)]
+    assert steps(sf_tiny) == [("load", True), ("validate", False)]
+    monkeypatch.setattr(pipelines, "STEPS", ("load",))
+    assert steps(odd_dir) == [("load", False)]
+    assert steps(sf_tiny) == [("load", False)]
+    core = RawTables(spark, os.path.join(scratch_dir, "raw"), layout="versioned").shop_orders_core
+    assert core.count() == spark.read.parquet(os.path.join(sf_tiny, "shop_orders_core.parquet")).count()

@@ -62,3 +62,13 @@ def test_replayed_batch_is_not_counted_twice(spark, sf_tiny, scratch_dir):
 def test_registered_job_reads_the_table_as_a_stream(spark, sf_tiny, scratch_dir):
     got = sdr.stream_daily_revenue(spark, sf_tiny, state_dir=os.path.join(scratch_dir, "state"))
     assert_same_rows(got.collect(), _expected(spark, sf_tiny).collect(), "registered job")
+
+
+def test_a_table_of_part_files_is_streamed_whole(spark, sf_tiny, scratch_dir, monkeypatch):
+    source = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(table_path(sf_tiny, "shop_orders_core")).repartition(3).write.parquet(table_path(source, "shop_orders_core"))
+    got = sdr.stream_daily_revenue(spark, source)
+    assert_same_rows(got.collect(), _expected(spark, sf_tiny).collect(), "part files")
+    monkeypatch.chdir(scratch_dir)
+    again = sdr.stream_daily_revenue(spark, source)
+    assert_same_rows(again.collect(), _expected(spark, sf_tiny).collect(), "restart from another folder")
