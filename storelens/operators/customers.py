@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import (
+    count_if,
     exact_sum,
     pct,
     ratio,
@@ -246,6 +247,30 @@ def approx_monthly_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
     )
 
+def acquisition_channels(orders: DataFrame) -> DataFrame:
+    """Customers, repeat customers, orders and revenue by the channel of each customer's first order.
+
+    Undated orders come last; among orders tied for first the smallest known channel
+    counts. Channels are compared in lower case without outer spaces. Totals and first channels
+    are aggregated apart, as in :func:`customer_lifetime`, and come out partitioned alike.
+    """
+    known = orders.where(F.col("customer_id").isNotNull())
+    totals = known.groupBy("customer_id").agg(
+        F.countDistinct("order_id").alias("orders"), exact_sum("revenue").alias("revenue")
+    )
+    channel = F.nullif(F.lower(F.trim("channel")), F.lit(""))
+    time = F.col("order_timestamp")
+    first = F.min(F.struct(time.isNull(), time, channel.isNull(), channel.alias("channel")))
+    won = known.groupBy("customer_id").agg(first.alias("first")).select("customer_id", "first.channel")
+    agg = totals.join(won, "customer_id").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        count_if(F.col("orders") > 1).alias("repeat_customers"),
+        F.sum("orders").alias("total_orders"),
+        exact_sum("revenue").alias("total_revenue"),
+    )
+    return agg.withColumn("repeat_share", F.col("repeat_customers") / F.col("customers")).withColumn(
+        "revenue_per_customer", F.col("total_revenue") / F.col("customers")
+    )
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:

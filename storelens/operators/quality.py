@@ -193,7 +193,8 @@ def check_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int
 
 # 3.2 ---------------------------------------------------------------------------------------------
 
-def _as_date(df: DataFrame, column: str) -> Column:
+def as_date(df: DataFrame, column: str) -> Column:
+    """The UTC calendar date of a date or time column."""
     dtype = df.schema[column].dataType
     if isinstance(dtype, TimestampType):
         return utc_date(column)
@@ -212,7 +213,7 @@ def check_date_ranges(
     frames = []
     for name, (column, lo, hi) in ranges.items():
         df = tables[name]
-        d = _as_date(df, column)
+        d = as_date(df, column)
         bounds = table_metrics(df, lo=F.min(d), hi=F.max(d))
         agg = _single_row(df).select(bounds.getField("lo").alias("lo"), bounds.getField("hi").alias("hi"))
         observed = F.concat(F.col("lo").cast("string"), F.lit(".."), F.col("hi").cast("string"))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.operators import monitoring
 from storelens.plans.models import Models
+from storelens.sources.raw import RawTables
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,3 +206,19 @@ def cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_mix_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly revenue, spend, new customers, ROAS, CAC and retail share."""
     return Models(spark, source_dir).channel_mix_by_quarter()
+
+
+def acquisition_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, repeat share, orders and revenue by the channel of the first order."""
+    return Models(spark, source_dir).acquisition_channels()
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each two products are bought together, and how far that exceeds chance."""
+    return Models(spark, source_dir).product_affinity()
+
+
+def monitor_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per day of every daily feed, with days flagged that differ from the two weeks before."""
+    raw = RawTables(spark, source_dir)
+    return monitoring.monitor_daily_volume({name: raw.get(name) for name in monitoring.DAILY_FEEDS})

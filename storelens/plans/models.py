@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import utc_date
-from storelens.operators import channels, customers, dimensions, marketing, orders, staging
+from storelens.operators import baskets, channels, customers, dimensions, marketing, orders, staging
 from storelens.sources.files import PRODUCT_LOOKUP_TYPES, empty_as_null
 from storelens.sources.raw import RawTables
 
@@ -244,6 +244,14 @@ class Models:
     def approx_monthly_customers(self) -> DataFrame:
         return customers.approx_monthly_customers(self.stage_orders())
 
+    @_shared
+    def acquisition_channels(self) -> DataFrame:
+        return customers.acquisition_channels(self.stage_orders())
+
+    @_shared
+    def product_affinity(self) -> DataFrame:
+        return baskets.product_affinity(self.stage_order_items())
+
 
 #: Staging views, intermediate models and marts in dependency order, with how
 #: each is published: staging and intermediate models as views, marts as tables.
