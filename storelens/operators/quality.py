@@ -236,6 +236,19 @@ def check_key_nulls(
 
 # 3.4 ---------------------------------------------------------------------------------------------
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def mentions_any(df: DataFrame, terms: Sequence[str]) -> Column:
+    """Whether a row's text columns, joined by a space and lower-cased, contain any term."""
+    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in _text_columns(df)]))
+    hit = F.lit(False)
+    for term in terms:
+        hit = hit | text.contains(term.lower())
+    return hit
+
+
 def scan_forbidden_terms(
     tables: Mapping[str, DataFrame], terms: Sequence[str] = DEFAULT_FORBIDDEN_TERMS
 ) -> DataFrame:
@@ -246,17 +259,9 @@ def scan_forbidden_terms(
     """
     counts = []
     for name, df in tables.items():
-        text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        if not text_cols:
+        if not _text_columns(df):
             continue
-        text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols]))
-        hit = None
-        for t in terms:
-            cond = text.contains(t.lower())
-            hit = cond if hit is None else (hit | cond)
-        if hit is None:
-            hit = F.lit(False)
-        counts.append((name, table_metric(df, count_if(hit)), df))
+        counts.append((name, table_metric(df, count_if(mentions_any(df, terms))), df))
     if not counts:  # no table has text: only the total row, which is 0
         spark = next(iter(tables.values())).sparkSession
         zero = spark.range(1).select(F.lit("all").alias("t"), F.lit(0).cast("bigint").alias("n"))
