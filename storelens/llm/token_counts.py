@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tokenizing import TextEncoder
+from storelens.llm.tokenizing import encoder_of
 
 
 def token_count(text: str | Column, tokenizer: str) -> Column:
@@ -20,7 +20,7 @@ def token_count(text: str | Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         for texts in batches:
             texts = texts.cast(pa.large_binary())
             yield pa.array([len(encoder.ids(text.as_py() or b"")) // 4 for text in texts], pa.int64())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from storelens.llm.tokenizing import TextEncoder
+from storelens.llm.tokenizing import encoder_of
 
 #: Rows of an index entry, and bytes of a stripe: small enough to read one by one, large enough to scan.
 FILE_OPTIONS = {
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         before = 0
         for batch in batches:

@@ -3,7 +3,9 @@
 Two things keep long and repetitive corpora affordable without changing a single id:
 
 * Tokenizers that drop white space encode each white-space-separated piece on its
-  own, so the ids of a piece are looked up when it was met before.
+  own, so the ids of a piece are looked up when it was met before. Unseen pieces of
+  Latin letters, digits and signs are normalised and mapped to bytes many at a time,
+  and only their unseen words go through the tokenizer's model.
 * A text too long to encode at once is cut into overlapping chunks, encoded with the
   places of their tokens. Two neighbouring chunks are spliced where both start a word
   of the tokenizer at the same place: from there on the splitting into words no longer
@@ -13,15 +15,34 @@ Two things keep long and repetitive corpora affordable without changing a single
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import os
+import re
+from array import array
 
 import numpy as np
+import regex
 
 #: Characters of a text encoded at once, and of the first overlap between two chunks.
 CHUNK, OVERLAP = 1 << 16, 1 << 9
-#: Pieces remembered per worker process before the memory starts anew.
-REMEMBERED = 600_000
+#: Pieces, and words of them, remembered per worker process before half of them are forgotten.
+REMEMBERED = 500_000
+#: Pieces whose characters belong to the same classes in every version of Unicode.
+PLAIN = re.compile("[!-~\u00a1-\u024f]+")
+
+
+@functools.lru_cache(maxsize=2)
+def encoder_of(path: str) -> TextEncoder:
+    """The encoder of a file, kept by the worker process for its next tasks."""
+    return TextEncoder(path)
+
+
+def forget_newest(memory: dict) -> None:
+    """Keep what was learned first: frequent words turn up early, rare ones all the time."""
+    for key in list(itertools.islice(memory, REMEMBERED // 2, None)):
+        del memory[key]
 
 
 class TextEncoder:
@@ -29,7 +50,7 @@ class TextEncoder:
 
     def __init__(self, path: str, chunk: int = CHUNK, overlap: int = OVERLAP):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer, processors
+        from tokenizers import Tokenizer, pre_tokenizers, processors
 
         path = os.path.expandvars(path)
         self.tokenizer = Tokenizer.from_file(path)
@@ -38,18 +59,26 @@ class TextEncoder:
         # No special tokens are added; places then count the space that a word may start with.
         self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added_bytes = [token.encode() for token in self.added]
         self.chunk, self.overlap = chunk, overlap
-        self.by_piece = self._drops_white_space(path)
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        pattern = (steps[0].get("pattern") or {}).get("Regex", "")
+        self.by_piece = self._drops_white_space(rules, steps[0], pattern)
         self.known: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.split_words = None
+        if self.by_piece and [(s["type"], s.get("use_regex"), s.get("add_prefix_space")) for s in steps[1:]] == [
+            ("ByteLevel", False, False)
+        ]:
+            self.split_words = regex.compile(pattern).findall
+            self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.model = self.tokenizer.model
 
     @staticmethod
-    def _drops_white_space(path: str) -> bool:
+    def _drops_white_space(rules: dict, first: dict, pattern: str) -> bool:
         """Whether the file splits texts by a pattern that leaves white space out of every piece."""
-        with open(path, encoding="utf-8") as file:
-            rules = json.load(file)
-        steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        first = steps[0]
-        pattern = (first.get("pattern") or {}).get("Regex", "")
         stripped = any(token.get("lstrip") or token.get("rstrip") for token in rules.get("added_tokens", []))
         return (
             first.get("type") == "Split"
@@ -63,22 +92,46 @@ class TextEncoder:
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        if not self.by_piece or len(text) > self.chunk:
+        if not self.by_piece or len(text) > self.chunk or any(token in text for token in self.added_bytes):
             return self.long_ids(text.decode("utf-8", "replace")).tobytes()
         pieces = text.split()  # of bytes: at ASCII white space only
         known = self.known
-        missing = {piece for piece in pieces if piece not in known}
+        missing = set(pieces).difference(known)
         if missing:
             if len(known) + len(missing) > REMEMBERED:
-                known.clear()
-                missing = set(pieces)
+                forget_newest(known)
+                missing = set(pieces).difference(known)
             self._learn(missing)
-        return b"".join([known[piece] for piece in pieces])
+        return b"".join(map(known.__getitem__, pieces))
 
     def _learn(self, pieces: set[bytes]) -> None:
-        texts = [piece.decode("utf-8", "replace") for piece in pieces]
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        texts = {piece: piece.decode("utf-8", "replace") for piece in pieces}
+        plain = {piece: text for piece, text in texts.items() if PLAIN.fullmatch(text)} if self.split_words else {}
+        if plain:
+            self._learn_plain(plain)
+        other = [piece for piece in pieces if piece not in plain]
+        encoded = self.tokenizer.encode_batch_fast([texts[piece] for piece in other], add_special_tokens=False)
+        for piece, found in zip(other, encoded):
+            self.known[piece] = array("I", found.ids).tobytes()
+
+    def _learn_plain(self, pieces: dict[bytes, str]) -> None:
+        """Learn pieces by their words; no step before the model looks across a space."""
+        joined = " ".join(pieces.values())
+        if self.tokenizer.normalizer:
+            joined = self.tokenizer.normalizer.normalize_str(joined)
+        split = [self.split_words(text) for text in joined.split(" ")]
+        words = self.words
+        missing = list({word for found in split for word in found if word not in words})
+        if missing:
+            if len(words) + len(missing) > REMEMBERED:
+                forget_newest(words)
+                missing = list({word for found in split for word in found if word not in words})
+            space = self.to_bytes.pre_tokenize_str(" ")[0][0]
+            mapped = self.to_bytes.pre_tokenize_str(" ".join(missing))[0][0].split(space)
+            for word, symbols in zip(missing, mapped, strict=True):
+                words[word] = array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+        for piece, found in zip(pieces, split, strict=True):
+            self.known[piece] = words[found[0]] if len(found) == 1 else b"".join([words[word] for word in found])
 
     def long_ids(self, text: str) -> np.ndarray:
         """The ids of a text of any length, encoded in overlapping chunks."""

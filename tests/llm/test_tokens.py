@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from storelens.llm import token_counts, token_files
+from storelens.llm import token_counts, token_files, tokenizing
 from storelens.llm.tokenizing import TextEncoder
 from tests.llm.rows import documents, odd_documents, with_clashing_columns
 
@@ -87,3 +87,19 @@ def test_an_empty_table_gives_readable_files(spark):
     path = os.path.join(tempfile.mkdtemp(), "tokens")
     token_files.write_token_files(documents(spark, []), path, WORDS, end_id=1)
     assert token_files.describe_token_files(spark, path).count() == 0
+
+
+def test_unseen_pieces_keep_the_ids_of_the_library_when_memory_is_full(monkeypatch):
+    # Invented texts: signs, accents, letters that change when lower-cased, added tokens, other scripts.
+    monkeypatch.setattr(tokenizing, "REMEMBERED", 12)
+    encoder = TextEncoder(WORDS)
+    texts = [
+        "Don't say 'S or 's''ll, 42 times!",
+        "ǅungla İstanbul straße ªº ½ x² a­b",
+        "<|endoftext|>x <|endoftext|> é é",
+        "a\u0085b c\x1cd “quoted” 日本語 рус",
+        " ".join(f"word{k}-{k}" for k in range(40)),
+        "",
+    ]
+    for text in texts * 2:
+        assert np.frombuffer(encoder.ids(text.encode()), "<u4").tolist() == _whole("word_bpe_49k.json", text), text
