@@ -17,6 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from storelens.sources.schemas import schema_of
 
 
+#: What the parser puts in place of an empty field, so that quoted empty text is not taken for NULL.
+NO_VALUE = "\u0000no value\u0000"
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, schema: StructType, multiline: bool = False
 ) -> DataFrame:
@@ -33,6 +37,8 @@ def read_typed_csv(
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
         .option("multiLine", multiline)
         .option("enforceSchema", False)
         .option("timeZone", "UTC")
@@ -68,11 +74,7 @@ def read_lookup(
         return empty_as_null(spark.read.parquet(path), column_types)
     header = spark.read.option("header", True).csv(path).columns
     text = StructType([StructField(c, StringType()) for c in header])
-    df = read_typed_csv(spark, path, text)
-    return df.select(*[
-        (F.col(c) if column_types.get(c, "string") == "string" else F.col(c).cast(column_types[c])).alias(c)
-        for c in header
-    ])
+    return empty_as_null(read_typed_csv(spark, path, text), column_types)
 
 
 #: Type overrides of the product lookup; every other column is text.
