@@ -1,13 +1,11 @@
 """Finding benchmark items that leaked into a corpus.
 
-A document window of an item's length is compared with the item in three steps:
+An item has leaked where a document window of its length shares at least ``SIMILARITY`` of
+the five-word shingles of both, each weighing its length. No such window is missed:
 
-1. Windows are laid where a document shares a five-word shingle with an item. A window
-   without any shared shingle cannot be similar, so nothing is lost by skipping it.
-2. SimHash fingerprints of windows and items are compared by blocks: two fingerprints
-   within ``RADIUS`` bits agree on at least one of ``RADIUS + 1`` blocks, so joining on
-   the blocks finds every such pair.
-3. The candidates' shingle sets are compared exactly, each shingle weighing its length.
+1. It holds ``SIMILARITY`` of the item's weight, so it cannot lack all of the item's rarest
+   shingles once these weigh more than the rest of it. Only places of those are looked up.
+2. Every window over such a place is compared with the item exactly.
 
 Only built-in expressions and joins are used.
 """
@@ -16,15 +14,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import BROADCAST_ROWS, written
+from storelens.llm.tables import BROADCAST_ROWS, broadcast_if_small, text_key, written
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Bits in which the fingerprints of a window and an item may differ.
-RADIUS = 12
 
 
 def words_of(text: str | Column) -> Column:
@@ -39,52 +35,70 @@ def _starts(words: Column) -> Column:
     return F.when(most >= 0, F.sequence(F.lit(0), most)).otherwise(F.array().cast("array<int>"))
 
 
+def _key(words: Column, place: Column) -> Column:
+    return F.xxhash64(*[F.get(words, place + k) for k in range(WORDS)])
+
+
 def shingle_keys(words: Column) -> Column:
     """Hashes of all runs of ``WORDS`` words, in order."""
-    return F.transform(_starts(words), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)]))
+    return F.transform(_starts(words), lambda i: _key(words, i))
 
 
 def shingles(words: Column) -> Column:
-    """The distinct runs of ``WORDS`` words as text."""
-    return F.array_distinct(F.transform(_starts(words), lambda i: F.array_join(F.slice(words, i + 1, WORDS), " ")))
-
-
-def simhash(words: Column) -> Column:
-    """A 64-bit fingerprint: each bit is the majority of that bit over the hashes of the words."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    """All runs of ``WORDS`` words as text, in order."""
+    return F.transform(_starts(words), lambda i: F.array_join(F.slice(words, i + 1, WORDS), " "))
 
-    def majority(bits: Column, place: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        votes = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.when(h.bitwiseAND(bit) != 0, 1).otherwise(-1))
-        return F.when(votes > 0, bits.bitwiseOR(bit)).otherwise(bits)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), majority)
+def _weight(of: Column) -> Column:
+    return F.aggregate(of, F.lit(0), lambda total, shingle: total + F.length(shingle))
 
 
-def blocks(fingerprint: str | Column) -> Column:
-    """The ``RADIUS + 1`` numbered blocks of a fingerprint's bits."""
-    fingerprint = F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*[
-        F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << (b - a)) - 1).alias("bits"))
-        for k, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
-    ])
+def _rare_keys(items: DataFrame) -> DataFrame:
+    """(key, item, length) of each item's rarest shingles, one of which every similar window holds.
 
+    Rare are those that few items share. They are taken until they weigh more than the part
+    of the item that a similar window may lack.
+    """
+    words = F.col("words")
+    weighed = F.transform(
+        _starts(words),
+        lambda i: F.struct(
+            _key(words, i).alias("key"), F.length(F.array_join(F.slice(words, i + 1, WORDS), " ")).alias("weight")
+        ),
+    )
+    keys = items.select("item", "length", F.inline(weighed)).distinct()
+    ranked = keys.join(keys.groupBy("key").agg(F.count("*").alias("holders")), "key")
+    of_item = Window.partitionBy("item", "length")
+    rarer = of_item.orderBy("holders", "key").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("weight").over(rarer), F.lit(0))
+    lacking = F.ceil((1 - SIMILARITY) * F.sum("weight").over(of_item))
+    return ranked.withColumn("needed", before <= lacking).where("needed").select("key", "item", "length")
 
-def _weight(of: Column) -> Column:
-    return F.aggregate(of, F.lit(0), lambda total, shingle: total + F.length(shingle))
 
+def _best_windows(passages: DataFrame) -> DataFrame:
+    """(doc_id, item_id, place, similarity) of the similar windows over places ``first`` to ``last``.
 
-def _windows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Item-sized windows of the documents around shingles that items hold at a known place."""
-    worded = docs.select("doc_id", words_of("text").alias("words"))
-    placed = worded.select("doc_id", "words", F.posexplode(shingle_keys(F.col("words"))).alias("place", "key"))
-    begin = F.greatest(F.col("place") - F.col("item_place"), F.lit(0))
-    return placed.join(F.broadcast(keys), "key").select(
-        "doc_id",
-        begin.alias("begin"),
-        "length",
-        F.slice("words", begin + 1, F.col("length")).alias("window"),
+    Windows are cut short where the document begins or ends.
+    """
+    reach = F.col("length") - WORDS
+    start = F.greatest(F.col("first") - reach, F.lit(0))
+    near = passages.select(
+        "doc_id", "item_id", "item_shingles", "length", "first", "last",
+        start.alias("start"),
+        F.slice(words_of("text"), start + 1, F.col("last") + F.col("length") - start).alias("near"),
+    )
+    windows = near.select(
+        "doc_id", "item_id", "item_shingles", "length", "start",
+        shingles(F.col("near")).alias("near"),
+        F.explode(F.sequence(F.col("first") - reach, F.col("last"))).alias("begin"),
+    )
+    place = F.greatest("begin", F.lit(0))
+    held = F.slice("near", place - F.col("start") + 1, reach + 1 + F.least("begin", F.lit(0)))
+    compared = windows.select("doc_id", "item_id", "item_shingles", place.alias("place"), F.array_distinct(held).alias("held"))
+    common = compared.withColumn("common", _weight(F.array_intersect("held", "item_shingles")))
+    either = _weight(F.col("held")) + _weight(F.col("item_shingles")) - F.col("common")
+    return common.select("doc_id", "item_id", "place", (F.col("common") / either).alias("similarity")).where(
+        F.col("similarity") >= SIMILARITY
     )
 
 
@@ -96,35 +110,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_rows: int = BROADCAS
     window. Items are sent to the executors in blocks of at most about ``block_rows``
     shingles, so a large benchmark takes more passes over the documents, not more memory.
     """
+    worded = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") >= WORDS)
     items = written(
-        benchmark.select("item_id", words_of("text").alias("words"))
-        .where(F.size("words") >= WORDS)
-        .select("item_id", "words", F.size("words").alias("length"), simhash(F.col("words")).alias("item_print")),
-        "leaks",
+        worded.select("item_id", "words", F.size("words").alias("length"), F.xxhash64("words").alias("item")), "leaks"
     )
-    keys = items.select("length", F.posexplode(shingle_keys(F.col("words"))).alias("item_place", "key")).distinct()
+    keys = written(_rare_keys(items.select("item", "length", "words")), "leaks")
     passes = -(-keys.count() // block_rows) or 1
-    found = [
-        _windows(docs, keys.where(F.pmod("key", F.lit(passes)) == k)).distinct() for k in range(passes)
-    ]
-    windows = written(
-        reduce(DataFrame.unionByName, found).withColumn("window_print", simhash(F.col("window"))), "leaks"
+    placed = docs.select("doc_id", text_key().alias("text_key"), words_of("text").alias("words")).select(
+        "doc_id", "text_key", F.posexplode(shingle_keys(F.col("words"))).alias("place", "key")
+    )
+    found = [placed.join(F.broadcast(keys.where(F.pmod("key", F.lit(passes)) == k)), "key") for k in range(passes)]
+    spans = written(
+        reduce(DataFrame.unionByName, found)
+        .groupBy("doc_id", "text_key", "item", F.floor(F.col("place") / F.col("length")).alias("span"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"}),
+        "leaks",
     )
-    of_windows = windows.select("doc_id", "begin", "length", "window", "window_print", F.inline(blocks("window_print")))
-    of_items = items.select("item_id", "length", "words", "item_print", F.inline(blocks("item_print")))
-    near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = (
-        of_windows.join(of_items, ["length", "block", "bits"])
-        .where(near)
-        .select("doc_id", "item_id", "begin", "window", "words")
-        .distinct()
-        .select("doc_id", "item_id", "begin", shingles(F.col("window")).alias("a"), shingles(F.col("words")).alias("b"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key() == F.col("found_key"))
+    passages = (
+        docs.select("doc_id", "text")
+        .join(broadcast_if_small(spans), same_text)
+        .join(items.select("item", "item_id", "length", F.array_distinct(shingles(F.col("words"))).alias("item_shingles")), "item")
     )
-    similarity = _weight(F.array_intersect("a", "b")) / _weight(F.array_union("a", "b"))
     return (
-        candidates.select("doc_id", "item_id", "begin", similarity.alias("similarity"))
-        .where(F.col("similarity") >= SIMILARITY)
+        _best_windows(passages)
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("similarity", -F.col("begin"))).alias("best"))
+        .agg(F.max(F.struct("similarity", -F.col("place"))).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("place"), "best.similarity")
     )

@@ -15,10 +15,13 @@ def _expected(docs, items):
     found = set()
     for doc_id, text in docs:
         words = re.findall(r"\w+", text.lower())
+        held = _shingles(words)
         for item_id, item in items:
             wanted = re.findall(r"\w+", item.lower())
-            for k in range(max(1, len(words) - len(wanted) + 1)):
-                a, b = _shingles(words[k : k + len(wanted)]), _shingles(wanted)
+            if held.isdisjoint(_shingles(wanted)):
+                continue
+            for k in range(5 - len(wanted), len(words) - 4):
+                a, b = _shingles(words[max(k, 0) : k + len(wanted)]), _shingles(wanted)
                 if b and sum(map(len, a & b)) >= 0.8 * sum(map(len, a | b)):
                     found.add((doc_id, item_id))
     return found
@@ -46,6 +49,31 @@ def test_leaks_equal_those_of_all_windows(spark):
     assert len(expected) > 20
 
 
+def test_edited_items_are_found_as_by_comparing_all_windows(spark):
+    """Items with words cut off, put in or changed, amid other words and at either end of a document."""
+    rng = random.Random(11)
+    vocabulary = [f"{a}{b}" for a in "bcdfghklmnprst" for b in ("a", "ee", "iou", "unter", "ovement")]
+    items = [(k, " ".join(rng.choices(vocabulary, k=rng.choice([12, 38, 59, 120])))) for k in range(40)]
+    docs = []
+    for k in range(240):
+        leak = items[k % len(items)][1].split()
+        cut = rng.randint(0, len(leak) // 5)
+        if k % 4 == 0:
+            leak = leak[: len(leak) - cut]
+        elif k % 4 == 1:
+            leak = leak[cut:]
+        elif k % 4 == 2:
+            leak.insert(rng.randint(0, len(leak)), "added")
+        else:
+            leak[rng.randrange(len(leak))] = "changed"
+        before, after = (rng.choices(vocabulary, k=rng.choice([0, 80])) for _ in range(2))
+        docs.append((k, " ".join(before + leak + after)))
+    found = find_leaks(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    expected = _expected(docs, items)
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == expected
+    assert len(expected) > 100
+
+
 def test_odd_documents_and_items(spark):
     docs = with_clashing_columns(odd_documents(spark))
     items = [(1, "two three four five six"), (2, None), (3, ""), (4, "one"), (None, "id as before another text"), (5, "two three four five six")]
