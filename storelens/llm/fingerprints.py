@@ -5,7 +5,8 @@ digest is added to one cell of each of three tables; a cell keeps the number of
 digests, their exclusive-or and the exclusive-or of their check sums. Subtracting the
 cells of two versions cancels the paragraphs they share. The rest is peeled: a cell that
 holds a single digest gives it away, which is then taken out of its other two cells, and so
-on until no cell is left. If some remain, the pair is tried again with larger tables.
+on until no cell is left. Stored fingerprints are compared first; only pairs that differ in
+too much for these get larger tables, made from all of their digests.
 
 Only built-in expressions and aggregates are used. Cells of a pair stay in one partition
 from the first aggregate to the last, and empty cells take no space.
@@ -27,6 +28,12 @@ TABLES = 3
 STORED_CELLS = 8
 #: How often each table is searched for single digests, and cells per table for each digest of a pair.
 ROUNDS, SPACE = 4, 2.0
+#: Whether a cell holds anything.
+FILLED = "n <> 0 or digest <> 0 or sum <> 0"
+
+
+def _paragraphs(text: str | Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH_PATTERN), F.lit(0))
 
 
 def paragraph_digests(text: str | Column) -> Column:
@@ -35,8 +42,12 @@ def paragraph_digests(text: str | Column) -> Column:
     Long lines are cut into stretches, so an edit changes the digests near it only, and
     a short text still keeps some of its digests.
     """
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH_PATTERN), F.lit(0))
-    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
+    return F.array_distinct(F.transform(_paragraphs(text), lambda p: F.xxhash64(p)))
+
+
+def differing_paragraphs(text: str | Column, digests: str | Column) -> Column:
+    """The paragraphs of a text whose digests are among the given ones, in order."""
+    return F.filter(_paragraphs(text), lambda p: F.array_contains(digests, F.xxhash64(p)))
 
 
 def _check(digest: Column) -> Column:
@@ -89,7 +100,7 @@ def _peeled(cells: DataFrame, table: int) -> DataFrame:
     """Take the digests that stand alone in a cell of one table out of all their cells.
 
     A digest has one cell per table, so looking at one table at a time finds it once.
-    Found digests are counted in cell -1.
+    Found digests go to cell -1, each on its own, where ``n`` tells the side it is from.
     """
     alone = (
         (F.col("cell") >= 0)
@@ -103,19 +114,60 @@ def _peeled(cells: DataFrame, table: int) -> DataFrame:
             (-F.col("n")).alias("n"),
             "digest",
             "sum",
+            F.lit(0).cast("long").alias("found"),
         )
         for other in range(TABLES)
         if other != table
     ]
-    zero = F.lit(0).cast("long")
-    found = F.struct(F.lit(-1).cast("long").alias("cell"), F.lit(1).cast("long").alias("n"), zero.alias("digest"), zero.alias("sum"))
-    kept = F.array(F.struct("cell", "n", "digest", "sum"))
+    found = F.struct(F.lit(-1).cast("long").alias("cell"), "n", "digest", "sum", F.col("digest").alias("found"))
+    kept = F.array(F.struct("cell", "n", "digest", "sum", "found"))
     moved = cells.select("pair", "cells", F.inline(F.when(alone, F.array(found, *others)).otherwise(kept)))
-    return _summed(moved, ["pair", "cells"]).where("n <> 0 or digest <> 0 or sum <> 0")
+    return _summed(moved, ["pair", "cells", "found"]).where(FILLED)
+
+
+def _recovered(cells: DataFrame) -> DataFrame:
+    """(pair, digests of the left side only, of the right side only, whether peeling got stuck)."""
+    cells = cells.where(FILLED).withColumn("found", F.lit(0).cast("long"))
+    cells = reduce(_peeled, list(range(TABLES)) * ROUNDS, cells)
+    found = F.col("cell") < 0
+    return cells.groupBy("pair").agg(
+        F.collect_list(F.when(found & (F.col("n") > 0), F.col("digest"))).alias("only_left"),
+        F.collect_list(F.when(found & (F.col("n") < 0), F.col("digest"))).alias("only_right"),
+        F.max(~found).alias("stuck"),
+    )
+
+
+def _stored_cells(fingerprint: str) -> Column:
+    """The cells that the text of a stored fingerprint shows."""
+
+    def number(digits: Column) -> Column:
+        return F.conv(digits, 16, -10).cast("long")
+
+    shown = F.filter(F.split(fingerprint, " "), lambda cell: cell != "")
+    return F.transform(
+        shown,
+        lambda cell: F.struct(
+            number(F.substring(cell, 1, 2)).alias("cell"),
+            number(F.substring_index(F.substring(cell, 3, 16), ":", 1)).alias("n"),
+            number(F.substring(F.substring_index(cell, ":", -1), 1, 16)).alias("digest"),
+            number(F.substring(F.substring_index(cell, ":", -1), 17, 16)).alias("sum"),
+        ),
+    )
+
+
+def _subtracted(pairs: DataFrame) -> DataFrame:
+    """What the stored fingerprints of each pair give away."""
+    right = F.transform(
+        _stored_cells("right_print"), lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["digest"].alias("digest"), c["sum"].alias("sum"))
+    )
+    cells = pairs.select("pair", "left_print", "right_print").repartition("pair").select(
+        "pair", F.lit(STORED_CELLS).alias("cells"), F.inline(F.concat(_stored_cells("left_print"), right))
+    )
+    return _recovered(_summed(cells, ["pair", "cells"]))
 
 
 def _compared(pairs: DataFrame, space: float) -> DataFrame:
-    """(pair, shared size, number of differing digests, whether peeling ended) with tables of one size."""
+    """What tables with ``space`` cells for each digest of a pair give away."""
     both = F.size("left") + F.size("right")
     signed = F.concat(
         F.transform("left", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("n"))),
@@ -124,22 +176,23 @@ def _compared(pairs: DataFrame, space: float) -> DataFrame:
     elements = pairs.repartition("pair").select(
         "pair", F.ceil(space * (both + 16)).alias("cells"), F.inline(signed)
     )
-    cells = _filled(elements, ["pair", "cells"]).where("n <> 0 or digest <> 0 or sum <> 0")
-    cells = reduce(_peeled, list(range(TABLES)) * ROUNDS, cells)
-    return cells.groupBy("pair").agg(
-        F.sum(F.when(F.col("cell") < 0, F.col("n")).otherwise(0)).alias("differing"),
-        F.max(F.col("cell") >= 0).alias("stuck"),
-    )
+    return _recovered(_filled(elements, ["pair", "cells"]))
 
 
-def likeness(pairs: DataFrame) -> DataFrame:
-    """How alike two versions are: shared paragraph digests over all of both, from 0 to 1.
+def differences(pairs: DataFrame) -> DataFrame:
+    """The paragraph digests that two versions do not share, and how alike the versions are.
 
-    ``pairs`` has a unique ``pair`` and the digest arrays ``left`` and ``right``; pass a
-    written table, for it is read again when a pair needs larger tables. Two texts without
-    paragraphs are alike (1).
+    ``pairs`` has a unique ``pair``, the digest arrays ``left`` and ``right`` and, where they
+    are stored, the fingerprints ``left_print`` and ``right_print``. Pass a written table, for
+    it is read again when a pair needs larger tables. The result has ``pair``, ``only_left``,
+    ``only_right`` and ``likeness``: shared digests over all of both, from 0 to 1. Two texts
+    without paragraphs are alike (1).
     """
-    space, results, pending = SPACE, [], pairs
+    results, pending, space = [], pairs, SPACE
+    if "left_print" in pairs.columns:
+        compared = written(_subtracted(pairs), "fingerprints")
+        results.append(compared.where(~F.col("stuck")))
+        pending = pairs.join(compared.where("stuck").select("pair"), "pair", "left_semi")
     while True:
         compared = written(_compared(pending, space), "fingerprints")
         results.append(compared.where(~F.col("stuck")))
@@ -147,12 +200,20 @@ def likeness(pairs: DataFrame) -> DataFrame:
         if stuck.isEmpty():
             break
         pending, space = pairs.join(stuck, "pair", "left_semi"), space * 4
-    differing = reduce(DataFrame.unionByName, results).select("pair", "differing")
-    all_digests = F.size("left") + F.size("right")
-    different = F.coalesce("differing", F.lit(0))
-    share = F.try_divide(all_digests - different, all_digests + different)
-    return (
-        pairs.select("pair", "left", "right")
-        .join(differing, "pair", "left")
-        .select("pair", F.coalesce(share, F.lit(1.0)).alias("likeness"))
+    recovered = reduce(DataFrame.unionByName, results).drop("stuck")
+    none = F.array().cast("array<long>")
+    sizes = pairs.select("pair", (F.size("left") + F.size("right")).alias("size"))
+    found = sizes.join(recovered, "pair", "left").select(
+        "pair",
+        "size",
+        F.sort_array(F.coalesce("only_left", none)).alias("only_left"),
+        F.sort_array(F.coalesce("only_right", none)).alias("only_right"),
     )
+    different = F.size("only_left") + F.size("only_right")
+    share = F.try_divide(F.col("size") - different, F.col("size") + different)
+    return found.select("pair", "only_left", "only_right", F.coalesce(share, F.lit(1.0)).alias("likeness"))
+
+
+def likeness(pairs: DataFrame) -> DataFrame:
+    """How alike the two versions of each pair are; see ``differences``."""
+    return differences(pairs).select("pair", "likeness")

@@ -37,6 +37,26 @@ def test_pairs_that_cannot_be_peeled_are_tried_with_larger_tables(spark, monkeyp
     assert len(sizes) > 1
 
 
+def test_differences_are_the_digests_of_one_side(spark, monkeypatch):
+    rows, pairs = _pairs(spark, 100)
+    for side in ("left", "right"):
+        pairs = pairs.join(fingerprints.fingerprint(pairs, "pair", side).toDF("pair", f"{side}_print"), "pair")
+    retried, compared = [], fingerprints._compared
+    monkeypatch.setattr(fingerprints, "_compared", lambda p, space: retried.append(p.count()) or compared(p, space))
+    found = {row["pair"]: (row["only_left"], row["only_right"]) for row in fingerprints.differences(pairs).collect()}
+    assert found == {k: (sorted(set(a) - set(b)), sorted(set(b) - set(a))) for k, a, b in rows}
+    assert 0 < retried[0] < 70
+
+
+def test_differing_paragraphs_are_told(spark):
+    texts = spark.createDataFrame([(1, "same\nold line\nend", "same\nnew line\nend")], "pair long, a string, b string")
+    pairs = texts.select("*", *[fingerprints.paragraph_digests(c).alias(n) for c, n in (("a", "left"), ("b", "right"))])
+    found = texts.join(fingerprints.differences(pairs), "pair").select(
+        fingerprints.differing_paragraphs("a", "only_left"), fingerprints.differing_paragraphs("b", "only_right")
+    )
+    assert [tuple(row) for row in found.collect()] == [(["old line"], ["new line"])]
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_change_them(spark):
     texts = ["first line\nsecond line", "first line\nsecond line", "first line\nsecond lime", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
