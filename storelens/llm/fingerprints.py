@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from storelens.llm.tables import written
 
 #: Paragraphs are lines; the first characters of a line and each further stretch have digests of their own.
-PARAGRAPH_PATTERN = r"(?<![^\n])[^\n]{1,12}|[^\n]{1,200}"
+#: What the text says sets where a stretch ends, so that the cuts after an edit stay in place: before a word that
+#: starts as the last one ended, after a run of one word or after a full stop of scripts without spaces; failing
+#: that, after a doubled character.
+PARAGRAPH_PATTERN = (
+    r"(?<![^\n])[^\n]{1,12}"
+    r"|[^\n]{1,200}?(?:[ \t](?:(?<=(\S)[ \t])(?=\1)|(\S++)[ \t]\2[ \t](?!\2(?!\S)))|[。！？]|(?=\n)|\z)"
+    r"|[^\n]{0,198}?(\S)\3"
+    r"|[^\n]{1,199}[ \t]"
+    r"|[^\n]{1,200}"
+)
 TABLES = 3
 #: Cells per table of a stored fingerprint.
 STORED_CELLS = 8
@@ -39,8 +48,9 @@ def _paragraphs(text: str | Column) -> Column:
 def paragraph_digests(text: str | Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs; none for an empty or NULL text.
 
-    Long lines are cut into stretches, so an edit changes the digests near it only, and
-    a short text still keeps some of its digests.
+    Long lines are cut into stretches at places set by their content, so an edit changes the
+    digests near it only, and a short text still keeps some of its digests. Only where 200
+    characters hold no such place can an edit reach further, up to the next one.
     """
     return F.array_distinct(F.transform(_paragraphs(text), lambda p: F.xxhash64(p)))
 

@@ -57,6 +57,20 @@ def test_differing_paragraphs_are_told(spark):
     assert [tuple(row) for row in found.collect()] == [(["old line"], ["new line"])]
 
 
+def test_a_word_put_into_a_long_line_changes_few_digests(spark):
+    """Lines made up for the test: with spaces and without, in Latin and other letters."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 9))) for _ in range(900)]
+    lines = [" ".join(words), "".join(rng.choices("ABCDEFGHIJKLMNOPabcdefghijklmnop", k=6000))]
+    lines.append(" ".join(" ".join([word] * 30) for word in words[:40]))
+    lines.append("".join(rng.choices("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往", k=3000)))
+    rows = [(k, line, line[:at] + "inserted " + line[at:]) for k, (line, at) in enumerate((x, at) for x in lines for at in (0, 1000))]
+    texts = spark.createDataFrame(rows, "pair long, a string, b string")
+    own, edited = fingerprints.paragraph_digests("a"), fingerprints.paragraph_digests("b")
+    changed = texts.select(F.size(own).alias("n"), F.size(F.array_except(own, edited)).alias("lost")).collect()
+    assert all(row["n"] > 20 and row["lost"] <= 3 for row in changed), changed
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_change_them(spark):
     texts = ["first line\nsecond line", "first line\nsecond line", "first line\nsecond lime", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
