@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, mixing, near_duplicates, pages, quality, sharding, tables, token_counts
-from storelens.llm import token_files, toxicity
+from storelens.llm import collocations, decontamination, mixing, near_duplicates, packing, pages, quality, sharding
+from storelens.llm import tables, token_counts, token_files, toxicity
 
 #: Tokenizer file of the token jobs, found by each worker.
 TOKENIZER = os.path.join("$TOKENIZER_DIR", "word_bpe_49k.json")
 END_ID = 1
+#: What ends a document in a packed sequence.
+PACKED_END_ID = 0
 CONTEXT_TOKENS = 2048
 SHARDS = 16
 
@@ -84,3 +86,16 @@ def write_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = tables.work_path(docs, "token_files")
     token_files.write_token_files(docs, path, TOKENIZER, END_ID)
     return token_files.describe_token_files(spark, path)
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of a document in training sequences of one context each."""
+    docs = _table(spark, folder, "documents")
+    return packing.pack_documents(docs, TOKENIZER, PACKED_END_ID, CONTEXT_TOKENS).select(
+        "doc_id", "piece", "start", "length", packing.ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
