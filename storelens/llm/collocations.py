@@ -5,9 +5,9 @@ that it holds with one word less are, so each pass over the texts looks at those
 these are is told by a bit map of fixed size; what it lets through by mistake is counted too
 and then dropped, so no count depends on it.
 
-Every task counts its phrases in a trie of word ids whose leaves are hash tables (see
+Every task counts its phrases in a trie over word ids whose leaves are hash tables (see
 ``PhraseTrie``). When the trie is full, its largest subtrees leave it as sorted runs, and Spark
-merges the runs of all tasks by the first words of their phrases.
+merges the runs of all tasks by the phrases that they begin with.
 
 Word ids and phrase keys are 64-bit hashes. Even among a billion different phrases, a single
 collision has a chance of 3%.
@@ -15,7 +15,6 @@ collision has a chance of 3%.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,7 +27,9 @@ from storelens.llm.hashing import Alphabet, scramble, text_blocks
 from storelens.llm.tables import written
 
 #: Phrases kept in a task's trie before subtrees leave it, and entries of a hash table before it is split.
-TRIE_ROWS, CONTAINER_ROWS = 300_000, 10_000
+TRIE_ROWS, TABLE_ROWS = 1_000_000, 100_000
+#: Bits of an id by which a node of the trie branches.
+DIGIT = 4
 #: Bits of the map that tells which phrases of the length before are frequent.
 MAP_BITS = 26
 #: Characters that end a piece of text; no phrase goes across them.
@@ -42,47 +43,74 @@ _KINDS[[ord(c) for c in BREAKS]] = _BREAK
 _CODES[_KINDS != _WORD] = 0
 
 
+def phrase_keys(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keys of phrases from those of the phrase without its last and without its first word.
+
+    The key of a single word comes from its language and the word's id.
+    """
+    return scramble(begins * _STEP + ends)
+
+
 class PhraseTrie:
-    """Counts paths of 8-byte ids: an inner node branches by the next id, a leaf is a hash table of path ends.
+    """Counts phrases, given by the ids of what they begin and end with.
 
-    A path begins with its language and first word, whose paths form a subtree. A leaf with more than
-    ``CONTAINER_ROWS`` ends is split by their next id, as long as an end keeps an id of its own.
+    The two upper levels branch by bits of the first id, those below by bits of the last, so phrases that
+    begin alike part too. A leaf is a table ordered by the hash of the phrase; new phrases are merged
+    into it in bulk, and when it has grown too large, it bursts into leaves of its own.
     """
 
-    def __init__(self, words: int):
-        self.first, self.deepest = 8 * min(2, words), 8 * words
-        self.leaves: dict[bytes, dict[bytes, int]] = {}
-        self.inner: set[bytes] = set()
-        self.rows = 0
-
-    def add(self, path: bytes, count: int) -> None:
-        node = path[: self.first]
-        while node in self.inner:
-            node = path[: len(node) + 8]
-        leaf = self.leaves.setdefault(node, {})
-        end = path[len(node) :]
-        if end in leaf:
-            leaf[end] += count
+    def __init__(self, depth: int = 0):
+        self.depth = depth
+        self.children: list[PhraseTrie] = []
+        self.tables: list[np.ndarray] = []  # rows of first ids, last ids and counts; merged when they are many
+        self.merged = 0
+
+    @property
+    def rows(self) -> int:
+        return sum(child.rows for child in self.children) + sum(table.shape[1] for table in self.tables)
+
+    def add(self, table: np.ndarray) -> None:
+        if self.children:
+            digits = (table[int(self.depth > 1)] >> np.uint64(DIGIT * self.depth)) & np.uint64((1 << DIGIT) - 1)
+            order = np.argsort(digits, kind="stable")
+            for child, part in zip(self.children, np.split(order, np.searchsorted(digits[order], np.arange(1, 1 << DIGIT)))):
+                if len(part):
+                    child.add(table[:, part])
             return
-        leaf[end] = count
-        self.rows += 1
-        if len(leaf) > CONTAINER_ROWS and len(node) < self.deepest:
-            self.inner.add(node)
-            for end, count in self.leaves.pop(node).items():
-                self.leaves.setdefault(node + end[:8], {})[end[8:]] = count
-
-    def sorted_runs(self, keep: int) -> Iterator[list[tuple[bytes, int]]]:
-        """Take out the largest subtrees, each as (path, count) in order, until ``keep`` rows are left."""
-        subtrees, sizes = defaultdict(list), Counter()
-        for node, leaf in self.leaves.items():
-            subtrees[node[: self.first]].append(node)
-            sizes[node[: self.first]] += len(leaf)
-        for subtree, size in sizes.most_common():
-            if self.rows <= keep:
+        self.tables.append(table)
+        if self.rows > 2 * self.merged + TABLE_ROWS // 2:
+            merged = self._merge()
+            if self.merged > TABLE_ROWS and DIGIT * self.depth < 64:
+                self.children = [PhraseTrie(self.depth + 1) for _ in range(1 << DIGIT)]
+                self.tables, self.merged = [], 0
+                self.add(merged)
+
+    def _merge(self) -> np.ndarray:
+        table = np.concatenate(self.tables, axis=1)
+        keys = phrase_keys(table[0], table[1])
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        counts = np.add.reduceat(table[2][order], starts)
+        merged = np.stack([*table[:2, order[starts]], counts])
+        self.tables, self.merged = [merged], merged.shape[1]
+        return merged
+
+    def runs(self, keep: int = 0) -> Iterator[np.ndarray]:
+        """Take out the largest subtrees, each as sorted tables, until at most ``keep`` rows are left."""
+        subtrees = sorted(self.children or [self], key=lambda subtree: -subtree.rows)
+        left = self.rows
+        for subtree in subtrees:
+            if left <= keep:
                 break
-            self.rows -= size
-            self.inner = {node for node in self.inner if not node.startswith(subtree)} if self.inner else self.inner
-            yield [(node + end, n) for node in sorted(subtrees[subtree]) for end, n in sorted(self.leaves.pop(node).items())]
+            left -= subtree.rows
+            yield from subtree._emptied()
+
+    def _emptied(self) -> Iterator[np.ndarray]:
+        for child in self.children:
+            yield from child._emptied()
+        if self.tables:
+            yield self._merge()
+        self.children, self.tables, self.merged = [], [], 0
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -102,74 +130,89 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return scramble(np.add.reduceat(mixed, starts - starts[0])), starts, ends, pieces, np.searchsorted(bounds, starts, "right") - 1
 
 
-def _keys(language: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """Keys of phrases in a language, given by their first words, second words and so on."""
-    return reduce(lambda key, word: scramble(key * _STEP + word), words, scramble(language))
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of a batch of texts: their bytes, and of every word its language, id, first byte, end and piece."""
+    languages = batch.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
+    for row, data, bounds in text_blocks(batch.column("text")):
+        words, starts, ends, pieces, rows = _words(data, bounds)
+        yield data, languages[row + rows], words, starts, ends, pieces
 
 
-def _in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys >> np.uint64(64 - MAP_BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-
-
-def _map_of(keys: DataFrame) -> np.ndarray:
+def _map_of(phrases: DataFrame) -> np.ndarray:
     """The bit map of a table's keys; at most 2 ** (MAP_BITS - 6) numbers leave the executors."""
     place = F.shiftrightunsigned("key", 64 - MAP_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    found = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits = np.zeros(1 << (MAP_BITS - 6), np.uint64)
     bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
     return bits
 
 
+def _in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - MAP_BITS)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+
+
 def _counted(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
-    """(language, word, key, head, tail, n) of the phrases of ``size`` words whose parts may be frequent.
+    """(head, tail, n) of the phrases of ``size`` words both of whose parts may be frequent.
 
-    ``head`` and ``tail`` are the keys of the phrase without its last and without its first word.
-    ``word`` is the text of a single word and NULL otherwise.
+    ``head`` and ``tail`` are the keys of the phrase without its last and without its first word;
+    those of a single word are its language and its id.
     """
 
-    def emit(run: list[tuple[bytes, int]]) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(path[: 8 * (size + 1)] for path, _ in run), np.uint64).reshape(-1, size + 1)
-        language, words = ids[:, 0], [ids[:, k] for k in range(1, size + 1)]
-        columns = [language, _keys(language, words[:2]), _keys(language, words), _keys(language, words[:-1]), _keys(language, words[1:])]
-        texts = [path[16:] for path, _ in run] if size == 1 else [None] * len(run)
-        return pa.RecordBatch.from_arrays(
-            [
-                *[pa.array(column.view(np.int64) if column.flags.c_contiguous else column.copy().view(np.int64)) for column in columns],
-                pa.array(texts, pa.binary()).cast(pa.string()),
-                pa.array([count for _, count in run], pa.int64()),
-            ],
-            names=["language", "part", "key", "head", "tail", "word", "n"],
-        )
+    def batch_of(table: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(row) for row in table.view(np.int64)], names=["head", "tail", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie(size)
+        trie = PhraseTrie()
         for batch in batches:
-            of_row = batch.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
-            for row, data, bounds in text_blocks(batch.column("text")):
-                words, starts, ends, pieces, rows = _words(data, bounds)
-                many = max(0, len(words) - size + 1)
-                language = of_row[row + rows]
-                at = np.flatnonzero(pieces[:many] == pieces[size - 1 :])
-                if size > 1:
-                    parts = _in_map(frequent, _keys(language[: many + 1], [words[k : k + many + 1] for k in range(size - 1)]))
-                    at = at[parts[at] & parts[at + 1]]
-                keys = _keys(language[at], [words[at + k] for k in range(size)])
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                at = at[first]
-                paths = np.column_stack([language[at], *[words[at + k] for k in range(size)]]).tobytes()
-                width = 8 * (size + 1)
-                for k, n in enumerate(counts.tolist()):
-                    path = paths[k * width : (k + 1) * width]
-                    trie.add(path if size > 1 else path + data[starts[at[k]] : ends[at[k]]].tobytes().lower(), n)
+            for _, language, words, _, _, pieces in _blocks(batch):
+                if size == 1:
+                    heads, tails = language, words
+                else:
+                    keys = phrase_keys(language, words)
+                    for _ in range(size - 2):
+                        keys = phrase_keys(keys[:-1], keys[1:])
+                    known = _in_map(frequent, keys)
+                    at = np.flatnonzero(known[:-1] & known[1:] & (pieces[: 1 - size] == pieces[size - 1 :]))
+                    heads, tails = keys[at], keys[at + 1]
+                if len(heads):
+                    trie.add(np.stack([heads, tails, np.ones(len(heads), np.uint64)]))
                 if trie.rows > TRIE_ROWS:
-                    yield from map(emit, trie.sorted_runs(TRIE_ROWS // 2))
-        yield from map(emit, trie.sorted_runs(0))
+                    yield from map(batch_of, trie.runs(TRIE_ROWS // 2))
+        yield from map(batch_of, trie.runs())
+
+    return texts.mapInArrow(count, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
+
+
+def _with_keys(phrases: DataFrame) -> DataFrame:
+    @F.arrow_udf("long")
+    def key(head: pa.Array, tail: pa.Array) -> pa.Array:
+        parts = [part.to_numpy(zero_copy_only=False).view(np.uint64) for part in (head, tail)]
+        return pa.array(phrase_keys(*parts).view(np.int64))
+
+    return phrases.withColumn("key", key("head", "tail"))
 
-    schema = "language long, part long, key long, head long, tail long, word string, n long"
-    runs = texts.mapInArrow(count, schema).repartition("part")
-    return runs.groupBy("part", "language", "key", "head", "tail", "word").agg(F.sum("n").alias("n")).drop("part")
+
+def _spelled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(key, word) of the words that may be frequent, told once by each task that meets them."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told: set[int] = set()
+        for batch in batches:
+            for data, language, words, starts, ends, _ in _blocks(batch):
+                keys = phrase_keys(language, words)
+                at = np.flatnonzero(_in_map(frequent, keys))
+                found, first = np.unique(keys[at], return_index=True)
+                new = [(key, k) for key, k in zip(found.view(np.int64).tolist(), at[first].tolist()) if key not in told]
+                told.update(key for key, _ in new)
+                spelled = [data[starts[k] : ends[k]].tobytes().lower() for _, k in new]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key for key, _ in new], pa.int64()), pa.array(spelled, pa.binary()).cast(pa.string())],
+                    names=["key", "word"],
+                )
+
+    return texts.mapInArrow(spell, "key long, word string").dropDuplicates(["key"])
 
 
 def _frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -178,23 +221,25 @@ def _frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataF
     ``lefts`` has the occurrences of a phrase's first word, first two words and so on, ``rights``
     those of its last word, last two words and so on.
     """
-    words = written(_counted(texts, 1, None), "collocations")
+    words = written(_counted(texts, 1, None).withColumnRenamed("head", "language"), "collocations")
+    frequent = written(_with_keys(words.where(F.col("n") >= least).withColumn("head", F.col("language"))), "collocations")
+    in_map = _map_of(frequent)
     none = F.array().cast("array<long>")
-    levels = [
-        words.where(F.col("n") >= least).select(
-            "language", "key", "head", "tail", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
-            none.alias("lefts"), none.alias("rights"),
-        )
-    ]
+    level = frequent.join(_spelled(texts, in_map), "key").select(
+        "language", "head", "tail", "key", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
+        none.alias("lefts"), none.alias("rights"),
+    )
+    levels = [written(level, "collocations")]
     for size in range(2, longest + 1):
         shorter = levels[-1]
-        found = _counted(texts, size, _map_of(shorter)).where(F.col("n") >= least).drop("word")
-        left = shorter.select(F.col("key").alias("head"), F.col("phrase").alias("begin"), F.concat("lefts", F.array("n")).alias("lefts"))
+        found = _with_keys(_counted(texts, size, in_map).where(F.col("n") >= least))
+        left = shorter.select("language", F.col("key").alias("head"), F.col("phrase").alias("begin"), F.concat("lefts", F.array("n")).alias("lefts"))
         right = shorter.select(F.col("key").alias("tail"), "last", F.concat("rights", F.array("n")).alias("rights"))
         phrases = found.join(left, "head").join(right, "tail").select(
-            "language", "key", "head", "tail", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "n", "lefts", "rights"
+            "language", "head", "tail", "key", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "n", "lefts", "rights"
         )
         levels.append(written(phrases, "collocations"))
+        in_map = _map_of(levels[-1])
     return words.groupBy("language").agg(F.sum("n").alias("total")), levels
 
 

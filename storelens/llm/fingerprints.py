@@ -5,11 +5,11 @@ digest is added to one cell of each of three tables; a cell keeps the number of
 digests, their exclusive-or and the exclusive-or of their check sums. Subtracting the
 cells of two versions cancels the paragraphs they share. The rest is peeled: a cell that
 holds a single digest gives it away, which is then taken out of its other two cells, and so
-on until no cell is left. Stored fingerprints are compared first; only pairs that differ in
-too much for these get larger tables, made from all of their digests.
+on until no cell is left. Fingerprints of a fixed size are compared first, each pair within its row;
+only pairs that differ in too much for these get larger tables, made from all of their digests.
 
-Only built-in expressions and aggregates are used. Cells of a pair stay in one partition
-from the first aggregate to the last, and empty cells take no space.
+Only built-in expressions and aggregates are used. The larger tables of a pair stay in one partition
+from the first aggregate to the last, and their empty cells take no space.
 """
 
 from __future__ import annotations
@@ -35,10 +35,13 @@ PARAGRAPH_PATTERN = (
 TABLES = 3
 #: Cells per table of a stored fingerprint.
 STORED_CELLS = 8
-#: How often each table is searched for single digests, and cells per table for each digest of a pair.
-ROUNDS, SPACE = 4, 2.0
+#: How often fingerprints, and each of the larger tables, are searched for single digests.
+PRINT_ROUNDS, ROUNDS = 8, 4
+#: Cells of a larger table for each digest of a pair.
+SPACE = 2.0
 #: Whether a cell holds anything.
 FILLED = "n <> 0 or digest <> 0 or sum <> 0"
+_DIGESTS = "array<struct<n:bigint,digest:bigint,sum:bigint>>"
 
 
 def _paragraphs(text: str | Column) -> Column:
@@ -90,22 +93,73 @@ def _filled(elements: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def fingerprint(texts: DataFrame, key: str, digests: str) -> DataFrame:
-    """The stored fingerprint of each key as text: its filled cells in order.
+def _without(cell: Column, digest: Column) -> Column:
+    """A cell after a digest was taken out of it (or put in, if its ``n`` is negative)."""
+    return F.struct(
+        (cell["n"] - digest["n"]).alias("n"),
+        cell["digest"].bitwiseXOR(digest["digest"]).alias("digest"),
+        cell["sum"].bitwiseXOR(digest["sum"]).alias("sum"),
+    )
+
+
+def _taken_out(cells: Column, digests: Column) -> Column:
+    """A fingerprint's cells without some signed digests."""
+
+    def remaining(cell: Column, number: Column) -> Column:
+        table = F.floor(number / STORED_CELLS).cast("int")
+        own = F.filter(digests, lambda d: _cell(d["digest"], table, F.lit(STORED_CELLS)) == number)
+        return F.aggregate(own, cell, _without)
+
+    return F.transform(cells, remaining)
 
-    Equal texts have equal fingerprints. A text without paragraphs has the empty one.
+
+def fingerprint(digests: str | Column) -> Column:
+    """The fingerprint of a text's digests: an array of the cells of all tables, each with ``n``, ``digest`` and ``sum``.
+
+    Equal texts have equal fingerprints.
     """
-    elements = texts.select(
-        key, F.lit(STORED_CELLS).alias("cells"), F.explode_outer(digests).alias("digest"), F.lit(1).alias("n")
-    )
-    shown = F.format_string("%02x%x:%016x%016x", "cell", "n", "digest", "sum")
-    return (
-        _filled(elements, [key])
-        .groupBy(key)
-        .agg(F.concat_ws(" ", F.sort_array(F.collect_list(F.when(F.col("digest") != 0, shown)))).alias("fingerprint"))
+    signed = F.transform(digests, lambda d: F.struct(F.lit(-1).cast("long").alias("n"), d.alias("digest"), _check(d).alias("sum")))
+    empty = F.struct(*[F.lit(0).cast("long").alias(name) for name in ("n", "digest", "sum")])
+    return _taken_out(F.array_repeat(empty, TABLES * STORED_CELLS), signed)
+
+
+def shown(fingerprint: str | Column) -> Column:
+    """A fingerprint as text: the numbers, counts, digests and check sums of its filled cells in order."""
+    numbered = F.transform(fingerprint, lambda cell, k: F.struct(k.alias("k"), cell.alias("cell")))
+    filled = F.filter(numbered, lambda c: c["cell"]["n"] != 0)
+    return F.array_join(
+        F.transform(filled, lambda c: F.format_string("%02x%x:%016x%016x", c["k"], c["cell"]["n"], c["cell"]["digest"], c["cell"]["sum"])), " "
     )
 
 
+def _peeled_prints(left: str, right: str) -> Column:
+    """The signed digests that the difference of two fingerprints gives away, and whether peeling got stuck."""
+    cells = F.zip_with(left, right, _without)
+
+    def search(so_far: Column, _: Column) -> Column:
+        alone = F.filter(so_far["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["sum"] == _check(c["digest"])))
+        # Taken out by the next search, which lets each search name its digests once.
+        rest = _taken_out(so_far["cells"], so_far["alone"])
+        return F.struct(
+            F.when(F.size(so_far["alone"]) > 0, rest).otherwise(so_far["cells"]).alias("cells"),
+            F.when(F.size(so_far["alone"]) > 0, F.array().cast(_DIGESTS)).otherwise(F.array_distinct(alone)).alias("alone"),
+            F.concat(so_far["found"], so_far["alone"]).alias("found"),
+        )
+
+    none = F.array().cast(_DIGESTS)
+    begin = F.struct(cells.cast(_DIGESTS).alias("cells"), none.alias("alone"), none.alias("found"))
+
+    def result(end: Column) -> Column:
+        found = end["found"]
+        return F.struct(
+            F.transform(F.filter(found, lambda d: d["n"] > 0), lambda d: d["digest"]).alias("only_left"),
+            F.transform(F.filter(found, lambda d: d["n"] < 0), lambda d: d["digest"]).alias("only_right"),
+            F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["sum"] != 0)).alias("stuck"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * PRINT_ROUNDS)), begin, search, result)
+
+
 def _peeled(cells: DataFrame, table: int) -> DataFrame:
     """Take the digests that stand alone in a cell of one table out of all their cells.
 
@@ -147,35 +201,6 @@ def _recovered(cells: DataFrame) -> DataFrame:
     )
 
 
-def _stored_cells(fingerprint: str) -> Column:
-    """The cells that the text of a stored fingerprint shows."""
-
-    def number(digits: Column) -> Column:
-        return F.conv(digits, 16, -10).cast("long")
-
-    shown = F.filter(F.split(fingerprint, " "), lambda cell: cell != "")
-    return F.transform(
-        shown,
-        lambda cell: F.struct(
-            number(F.substring(cell, 1, 2)).alias("cell"),
-            number(F.substring_index(F.substring(cell, 3, 16), ":", 1)).alias("n"),
-            number(F.substring(F.substring_index(cell, ":", -1), 1, 16)).alias("digest"),
-            number(F.substring(F.substring_index(cell, ":", -1), 17, 16)).alias("sum"),
-        ),
-    )
-
-
-def _subtracted(pairs: DataFrame) -> DataFrame:
-    """What the stored fingerprints of each pair give away."""
-    right = F.transform(
-        _stored_cells("right_print"), lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["digest"].alias("digest"), c["sum"].alias("sum"))
-    )
-    cells = pairs.select("pair", "left_print", "right_print").repartition("pair").select(
-        "pair", F.lit(STORED_CELLS).alias("cells"), F.inline(F.concat(_stored_cells("left_print"), right))
-    )
-    return _recovered(_summed(cells, ["pair", "cells"]))
-
-
 def _compared(pairs: DataFrame, space: float) -> DataFrame:
     """What tables with ``space`` cells for each digest of a pair give away."""
     both = F.size("left") + F.size("right")
@@ -192,15 +217,15 @@ def _compared(pairs: DataFrame, space: float) -> DataFrame:
 def differences(pairs: DataFrame) -> DataFrame:
     """The paragraph digests that two versions do not share, and how alike the versions are.
 
-    ``pairs`` has a unique ``pair``, the digest arrays ``left`` and ``right`` and, where they
-    are stored, the fingerprints ``left_print`` and ``right_print``. Pass a written table, for
-    it is read again when a pair needs larger tables. The result has ``pair``, ``only_left``,
-    ``only_right`` and ``likeness``: shared digests over all of both, from 0 to 1. Two texts
-    without paragraphs are alike (1).
+    ``pairs`` has a unique ``pair``, the digest arrays ``left`` and ``right`` and, where they are known,
+    their fingerprints ``left_print`` and ``right_print``. Pass a written table, for it is read again
+    when a pair needs larger tables. The result has ``pair``, ``only_left``, ``only_right`` and
+    ``likeness``: shared digests over all of both, from 0 to 1. Two texts without paragraphs are alike (1).
     """
     results, pending, space = [], pairs, SPACE
     if "left_print" in pairs.columns:
-        compared = written(_subtracted(pairs), "fingerprints")
+        peeled = pairs.select("pair", _peeled_prints("left_print", "right_print").alias("peeled"))
+        compared = written(peeled.select("pair", "peeled.*"), "fingerprints")
         results.append(compared.where(~F.col("stuck")))
         pending = pairs.join(compared.where("stuck").select("pair"), "pair", "left_semi")
     while True:
@@ -227,3 +252,24 @@ def differences(pairs: DataFrame) -> DataFrame:
 def likeness(pairs: DataFrame) -> DataFrame:
     """How alike the two versions of each pair are; see ``differences``."""
     return differences(pairs).select("pair", "likeness")
+
+
+def compare_versions(rows: DataFrame, key: str, own: str, others: dict[str, str]) -> DataFrame:
+    """Compare the text of every row with other versions of it.
+
+    ``key`` is unique; ``own`` and the values of ``others`` are columns of paragraph digests. For each name in
+    ``others`` the result adds ``near_<name>`` (see ``differences``) and the digests that only one side has,
+    ``not_in_<name>`` and ``only_in_<name>``. Pass a written table.
+    """
+    compared = rows
+    for name, other in others.items():
+        pairs = rows.select(
+            F.col(key).alias("pair"),
+            F.col(own).alias("left"),
+            F.col(other).alias("right"),
+            fingerprint(own).alias("left_print"),
+            fingerprint(other).alias("right_print"),
+        )
+        names = [key, f"not_in_{name}", f"only_in_{name}", f"near_{name}"]
+        compared = compared.join(differences(pairs).toDF(*names), key)
+    return compared

@@ -33,6 +33,8 @@ from storelens.llm.hashing import Alphabet, scramble, shingle_sets
 from storelens.llm.tables import broadcast_if_small, text_key, written
 
 BANDS, BAND_ROWS = 48, 7
+#: Rows whose shingle sets are held at a time.
+SLICE_ROWS = 500
 #: Signature values compared at a time, and the probability at which a similar pair may be dropped.
 BATCH, MISS = 28, 1e-7
 _PICKS = np.random.default_rng(5).integers(0, 1 << 32, (2, BANDS * BAND_ROWS, 1), np.uint32)
@@ -53,6 +55,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(scramble(np.array([mixed.sum() ^ np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per row its doc_id, text key, set size, set id, band hashes and one byte of each signature value.
 
@@ -70,7 +78,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
         numbers = np.arange(BANDS, dtype=np.uint64)
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, ids, bands, signatures = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words, alphabet):
                 sizes.append(len(shingles))
@@ -138,7 +146,7 @@ def _full_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, words: int)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
-        for batch in batches:
+        for batch in _slices(batches):
             found = list(shingle_sets(batch.column("text"), words, alphabet))
             ids = pa.array([_set_id(s) for s in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -233,16 +241,8 @@ def _centres(crowded: DataFrame) -> DataFrame:
     return crowded.join(mates, "set_id").groupBy("band").agg(most).select("band", F.col("most.set_id").alias("first"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Group near-duplicate documents.
-
-    Returns a row per input row: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` (the
-    smallest doc_id of its group) and ``kept`` (whether that is its own). Words are runs
-    without white space, with A to Z in lower case. A text with fewer than ``words`` words
-    has one shingle, its whole word sequence. Empty and NULL texts are linked with nothing.
-    Rows with a NULL doc_id take part, and are kept when their group has no other id.
-    ``threshold`` counts in whole percent.
-    """
+def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """(doc_id, text_key, n_shingles, group) of every row; rows with equal ``group`` are near-duplicates."""
     rows = written(sketches(docs, words), "near_duplicates")
     sets = written(rows.where("set_id is not null").dropDuplicates(["set_id"]), "near_duplicates")
     members = sets.select("set_id", F.explode("bands").alias("band"))
@@ -259,7 +259,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
-    named = rows.join(groups.toDF("set_id", "group"), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    return rows.join(groups.toDF("set_id", "group"), "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("group", "set_id").alias("group")
+    )
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Group near-duplicate documents.
+
+    Returns a row per input row: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` (the
+    smallest doc_id of its group) and ``kept`` (whether that is its own). Words are runs
+    without white space, with A to Z in lower case. A text with fewer than ``words`` words
+    has one shingle, its whole word sequence. Empty and NULL texts are linked with nothing.
+    Rows with a NULL doc_id take part, and are kept when their group has no other id.
+    ``threshold`` counts in whole percent.
+    """
+    named = _grouped(docs, words, threshold)
     smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("size"))
     component = F.coalesce("smallest", "doc_id")
     return named.join(smallest.where("size > 1"), "group", "left").select(
@@ -272,21 +287,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
 
 def without_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents of which none with a smaller id is a near-duplicate, with their columns.
+    """One document of every group of near-duplicates, with all columns: that with the smallest id.
 
-    Of rows that repeat both id and text, one is kept. Texts without words are all kept.
+    Rows without an id come last, and rows that share an id are told apart by their text. Of rows that
+    repeat both, one is kept. Texts without words are near-duplicates of nothing else.
     """
-    groups = written(near_duplicates(docs, words, threshold), "near_duplicates")
+    groups = written(_grouped(docs, words, threshold), "near_duplicates")
     ids = ["doc_id", "text_key"]
-    surplus = groups.where(~F.col("kept")).select(ids).distinct()
-    repeated = groups.where("kept").groupBy(ids).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(ids)
+    place = F.struct(F.col("doc_id").isNull(), *ids)
+    of_groups = groups.where("group is not null").groupBy("group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("rows"))
+    firsts = broadcast_if_small(written(of_groups.where("rows > 1").drop("rows"), "near_duplicates"))
+    surplus = groups.join(firsts, "group").where(place > F.col("first")).select(ids).distinct()
+    repeated = groups.groupBy(ids).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(ids)
 
     def among(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_small(written(listed.toDF("__id", "__text"), "near_duplicates"))
+        listed = broadcast_if_small(listed.toDF("__id", "__text"))
         same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__text"))
         return rows.join(listed, same, how)
 
-    kept = among(docs, surplus, "left_anti")
+    kept = among(docs, written(surplus, "near_duplicates"), "left_anti")
+    repeated = written(repeated, "near_duplicates")
     if repeated.isEmpty():
         return kept
     once = among(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])

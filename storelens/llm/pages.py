@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas, less the share of its text that
 lies in links. It passes them on to the elements around it, less with each level. The element
-with most points is the article; neighbours with a good part of its points are kept
-with it. Navigation, adverts, forms, comments and the like are left out wherever they stand.
+with most points is the article. Sections beside it are kept with it if they have a good part of its
+points, or paragraphs of their own that are not mostly links. Navigation, adverts, forms, comments and the like are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ INLINE = set(
 )
 #: Blocks that count as paragraphs; their points go to the element around them.
 PARAGRAPHS = set("p pre blockquote li dd dt td th h1 h2 h3 h4 h5 h6 figcaption".split())
+#: Those of them that hold running text.
+PROSE = {"p", "pre", "blockquote"}
 #: Elements that an element of the same group, or a paragraph's end, closes.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -57,6 +59,9 @@ class _Element:
     parent: "_Element | None"
     out: bool = False
     points: float = 0.0
+    #: Characters of its paragraphs, and those of them that lie in links.
+    prose: int = 0
+    linked: int = 0
 
 
 @dataclass
@@ -147,10 +152,13 @@ def main_text_of(page: str | None) -> str:
     for text, block in blocks:
         points = (text.count(",") + min(len(text) / 100, 3) + (len(text) >= 25)) * (1 - min(1, block.linked / len(text)))
         holder = block.element
+        in_paragraph = _within(holder, PROSE) is not None
         while holder.parent and (holder.tag in PARAGRAPHS or holder.tag in INLINE):
             holder = holder.parent
         while holder:
             holder.points += points
+            holder.prose += len(text) * in_paragraph
+            holder.linked += block.linked * in_paragraph
             holders[id(holder)] = holder
             holder, points = holder.parent, points / 2
     if not holders:
@@ -159,7 +167,10 @@ def main_text_of(page: str | None) -> str:
     best = _within(best, {"article"}) or _within(best, {"main"}) or best
     kept = {id(best)}
     if best.tag not in ("article", "main"):
-        kept |= {k for k, e in holders.items() if e.parent is best.parent and e.points >= 0.2 * best.points}
+        kept |= {
+            k for k, e in holders.items()
+            if e.parent is best.parent and (e.points >= 0.2 * best.points or e.prose > 2 * e.linked)
+        }
 
     def keeps(element: _Element | None) -> bool:
         while element:

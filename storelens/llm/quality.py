@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.hashing import Alphabet, shingle_hashes, text_blocks, token_hashes
-from storelens.llm.tables import labelled_sample
+from storelens.llm.tables import labelled_sample, written
 
 #: Labelled documents learned from, and how often they are gone through.
 SAMPLE_ROWS, PASSES = 20_000, 2
@@ -80,12 +80,16 @@ def train(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Learn the weights from at most ``rows`` labelled documents that are not held out.
 
-    The bounded sample is trained on in one task, in an order set by its hashes. Without
-    labelled documents all weights are 0 and every score is 0.5.
+    The bounded sample is written by all tasks that read the documents, and then trained on in one,
+    in an order set by its hashes. Without labelled documents all weights are 0 and every score is 0.5.
     """
-    sample = labelled_sample(docs, labels, "quality", rows).select("text", "label", F.xxhash64("doc_id").alias("place"))
+    picked = labelled_sample(docs, labels, "quality", rows)
+    sample = written(picked.select("text", "label", F.xxhash64("doc_id").alias("place")), "quality")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
         table = pa.Table.from_batches(batches)
         table = table.sort_by("place").combine_chunks()
         texts = table.column("text").cast(pa.large_string()).combine_chunks()

@@ -32,7 +32,7 @@ CHANCE = 0.05
 OPENING, CLOSING = "\"'“„«‚‘»", "\"'”“»’‘«"
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”„«»‚‘’¡¿…–—"
 #: Words remembered per worker process before the memory starts anew.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
 
 
 class ToxicTerms:
@@ -125,7 +125,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
             found = [lexicon.match(word) for word in batch]
             yield pd.Series([f[0] if f and f[1] else None for f in found], dtype=object)
 
-    used_wrong = words.select(misspelled("word").alias("term"), "toxic", "docs").where("term is not null")
+    # Spark would run the function once for the filter and once for the result if it took it for deterministic.
+    used_wrong = words.select(misspelled.asNondeterministic()("word").alias("term"), "toxic", "docs").where("term is not null")
     doubtful = used_wrong.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs")).where("2 * toxic < docs")
     terms |= {row["term"]: 0 for row in doubtful.collect()}
 

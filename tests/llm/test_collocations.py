@@ -48,7 +48,7 @@ def _compare(docs, **limits):
 
 def test_phrases_of_a_folder(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(collocations, "TRIE_ROWS", 2_000)
-    monkeypatch.setattr(collocations, "CONTAINER_ROWS", 20)
+    monkeypatch.setattr(collocations, "TABLE_ROWS", 200)
     docs = spark.read.parquet(f"{sf_tiny}/documents.parquet")
     assert len(_compare(docs, least=5)) > 100
     assert len(_compare(docs, least=4, longest=3, top=7, absorbed=60)) > 7

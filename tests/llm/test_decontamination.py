@@ -44,7 +44,7 @@ def test_leaks_equal_those_of_all_windows(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = _expected(docs, items)
     for block_rows in (1_000_000, 200):
-        leaks = find_leaks(documents(spark, docs), benchmark, block_rows)
+        leaks = find_leaks(documents(spark, docs), benchmark, block_rows, exhaustive=True)
         assert {(row["doc_id"], row["item_id"]) for row in leaks.collect()} == expected
     assert len(expected) > 20
 
@@ -68,17 +68,21 @@ def test_edited_items_are_found_as_by_comparing_all_windows(spark):
             leak[rng.randrange(len(leak))] = "changed"
         before, after = (rng.choices(vocabulary, k=rng.choice([0, 80])) for _ in range(2))
         docs.append((k, " ".join(before + leak + after)))
-    found = find_leaks(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_leaks(documents(spark, docs), benchmark, exhaustive=True)
     expected = _expected(docs, items)
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == expected
     assert len(expected) > 100
+    by_print = {(row["doc_id"], row["item_id"]) for row in find_leaks(documents(spark, docs), benchmark).collect()}
+    assert by_print <= expected and len(by_print) >= 0.9 * len(expected)
 
 
 def test_odd_documents_and_items(spark):
     docs = with_clashing_columns(odd_documents(spark))
     items = [(1, "two three four five six"), (2, None), (3, ""), (4, "one"), (None, "id as before another text"), (5, "two three four five six")]
     benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "0 as doc_id")
-    found = {(row["doc_id"], row["item_id"]) for row in find_leaks(docs, benchmark).collect()}
-    assert found == {(1, 1), (1, 5)}
+    for exhaustive in (False, True):
+        leaks = find_leaks(docs, benchmark, exhaustive=exhaustive).collect()
+        assert {(row["doc_id"], row["item_id"]) for row in leaks} == {(1, 1), (1, 5)}
     assert find_leaks(docs.where("false"), benchmark).count() == 0
     assert find_leaks(docs, benchmark.where("false")).count() == 0

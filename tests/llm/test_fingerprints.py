@@ -39,8 +39,7 @@ def test_pairs_that_cannot_be_peeled_are_tried_with_larger_tables(spark, monkeyp
 
 def test_differences_are_the_digests_of_one_side(spark, monkeypatch):
     rows, pairs = _pairs(spark, 100)
-    for side in ("left", "right"):
-        pairs = pairs.join(fingerprints.fingerprint(pairs, "pair", side).toDF("pair", f"{side}_print"), "pair")
+    pairs = pairs.select("*", *[fingerprints.fingerprint(side).alias(f"{side}_print") for side in ("left", "right")])
     retried, compared = [], fingerprints._compared
     monkeypatch.setattr(fingerprints, "_compared", lambda p, space: retried.append(p.count()) or compared(p, space))
     found = {row["pair"]: (row["only_left"], row["only_right"]) for row in fingerprints.differences(pairs).collect()}
@@ -74,8 +73,8 @@ def test_a_word_put_into_a_long_line_changes_few_digests(spark):
 def test_equal_texts_have_equal_fingerprints_and_edits_change_them(spark):
     texts = ["first line\nsecond line", "first line\nsecond line", "first line\nsecond lime", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    digests = docs.select("doc_id", fingerprints.paragraph_digests("text").alias("own"))
-    prints = dict(fingerprints.fingerprint(digests, "doc_id", "own").collect())
+    print_of = fingerprints.fingerprint(fingerprints.paragraph_digests("text"))
+    prints = dict(docs.select("doc_id", fingerprints.shown(print_of)).collect())
     assert prints[0] == prints[1] != prints[2]
     assert prints[3] == prints[4] == ""
 
@@ -84,3 +83,16 @@ def test_odd_documents_have_digests(spark):
     odd = odd_documents(spark).select(F.size(fingerprints.paragraph_digests("text")).alias("n")).collect()
     assert sorted(row["n"] for row in odd)[:2] == [0, 0]
     assert fingerprints.likeness(_pairs(spark, 3)[1].where("false")).count() == 0
+
+
+def test_versions_of_each_row_are_compared(spark):
+    """Odd texts against the text with a line more, and against no text at all."""
+    texts = odd_documents(spark).select(F.monotonically_increasing_id().alias("row"), "text")
+    longer, digests = F.concat(F.coalesce("text", F.lit("")), F.lit("\none line more")), fingerprints.paragraph_digests
+    rows = texts.select("row", digests("text").alias("own"), digests(longer).alias("longer"), digests(F.lit("")).alias("none"))
+    found = fingerprints.compare_versions(rows, "row", "own", {"longer": "longer", "nothing": "none"}).collect()
+    assert len(found) == texts.count()
+    for row in found:
+        own, other = set(row["own"]), set(row["longer"])
+        assert row["only_in_longer"] == sorted(other - own) and row["not_in_longer"] == sorted(own - other)
+        assert row["near_longer"] == len(own & other) / len(own | other) and row["near_nothing"] == (not own)

@@ -64,6 +64,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(_groups(rows, 5).values()))
 
 
+def test_near_copies_with_one_id_or_none_are_reduced_to_one(spark):
+    words = [f"word{k}" for k in range(60)]
+    copies = [" ".join(words), " ".join(words[:-1]), " ".join(words[1:])]
+    rows = [(1, copies[0]), (1, copies[1]), (None, "x " + copies[2]), (None, copies[2] + " y")]
+    assert [row["doc_id"] for row in without_duplicates(documents(spark, rows)).collect()] == [1]
+    assert without_duplicates(documents(spark, rows[2:])).count() == 1
+    assert without_duplicates(documents(spark, rows[:2] + rows[:2])).count() == 1
+
+
 def test_odd_documents(spark):
     docs = with_clashing_columns(odd_documents(spark))
     groups = near_duplicates(docs).collect()

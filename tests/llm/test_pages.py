@@ -35,6 +35,19 @@ def test_sections_of_one_article_stay_together():
     assert main_text_of(page) == " ".join(f"{k} {LONG}{LONG.strip()}" for k in range(3))
 
 
+def test_short_sections_of_a_plain_page_stay_and_link_lists_go():
+    parts = f"<div class=part><p>{LONG * 9}</p></div><div class=part><h2>Last</h2><p>Short end.</p></div>"
+    links = "<div class=more><p><a href=a>One more page</a></p><p><a href=b>And another</a></p></div><div><ul><li><a href=c>Top</a></li></ul></div>"
+    page = f"<body><div>{parts}{links}<div class=sidebar><p>Beside.</p></div></div></body>"
+    assert main_text_of(page) == f"{LONG * 9}Last Short end."
+
+
+def test_odd_tables_of_pages(spark):
+    pages = spark.createDataFrame([(f"<p>{LONG}</p>", "clash")] * 2 + [(None, None), ("", "")], "html string, text string")
+    assert sorted(row[0] for row in pages.select(main_text("html")).collect()) == ["", "", LONG.strip(), LONG.strip()]
+    assert pages.where("false").select(main_text("html")).count() == 0
+
+
 def test_deeply_nested_and_very_long_pages(spark):
     pages = [("<div>" * 3000 + LONG,), (f"<p>{LONG}</p>" * 3000,), (None,)]
     found = spark.createDataFrame(pages, "html string").select(main_text("html")).collect()
