@@ -18,7 +18,8 @@ KEY_NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 # scale, then turned back into doubles. Exact sums make totals independent of
 # partitioning and row order, so a ratio that lands on a rounding tie rounds the
 # same way on every run and cluster size.
-EXACT_SUM_TYPE = "decimal(38,6)"
+# Ten digits are left for the sum of up to ten billion of the largest values.
+EXACT_SUM_TYPE = "decimal(28,6)"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -134,21 +134,29 @@ STEP_SCHEMA = T.StructType([
 ])
 
 STEPS = ("load", "validate", "build", "test")
+#: Recorded like a step when a run is stopped by a failed validation.
+GIVEN_UP = "given_up"
 
 
 def _step_marker(run_dir: str, step: str) -> str:
     return os.path.join(run_dir, "steps", step)
 
 
-def _open_run(spark: SparkSession, root: str) -> str:
-    """Id of the last started run if its last step is not recorded, else of a new run, which is noted."""
+def _open_run(spark: SparkSession, root: str, source_dir: str) -> str:
+    """Id of the last started run if it can go on, else of a new run, which is noted.
+
+    A run goes on if it broke off, was not given up by a failed validation, and its exports are unchanged.
+    """
     started = os.path.join(root, "started")
+    exports = storage.files_digest(spark, source_dir)
     if storage.table_exists(spark, started):
-        last = storage.read_table(spark, started).first().run_id
-        if not storage.table_exists(spark, _step_marker(os.path.join(root, "runs", last), STEPS[-1])):
-            return last
+        last = storage.read_table(spark, started).first().asDict()
+        run_dir = os.path.join(root, "runs", last["run_id"])
+        ended = [_step_marker(run_dir, step) for step in (STEPS[-1], GIVEN_UP)]
+        if last.get("exports") == exports and not any(storage.table_exists(spark, marker) for marker in ended):
+            return last["run_id"]
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d}-{uuid.uuid4().hex[:8]}"
-    storage.replace_table(spark.range(1).select(F.lit(run_id).alias("run_id")), started)
+    storage.replace_table(spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(exports).alias("exports")), started)
     return run_id
 
 
@@ -164,9 +172,9 @@ def nightly_refresh(
 
     Each finished step writes a small record under ``<target>/runs/<run_id>``, and a
     run with the same ``run_id`` skips the recorded steps. Without a ``run_id``, the last
-    run is resumed if it stopped part-way; otherwise a new one starts. Validation
-    failures are reported and, with ``fail_on_validation``, stop the run before the
-    build; the next run then validates again. ``fmt`` is the exports' format.
+    run is resumed if it stopped part-way and the exports are the same; otherwise a new one
+    starts. Validation failures are reported and, with ``fail_on_validation``, end the run before
+    the build; the next run then loads the exports anew. ``fmt`` is the exports' format.
     """
     from storelens.plans.checks import run_validation
     from storelens.plans.loads import load_product_lookup, load_raw_tables
@@ -174,7 +182,7 @@ def nightly_refresh(
 
     root = target if target is not None else storage.scoped_dir(spark, "nightly", source_dir)
     if run_id is None:
-        run_id = _open_run(spark, root)
+        run_id = _open_run(spark, root, source_dir)
     run_dir = os.path.join(root, "runs", run_id)
     raw_dir = os.path.join(root, "raw")
     raw = RawTables(spark, raw_dir, layout="versioned")
@@ -206,6 +214,7 @@ def nightly_refresh(
             status = verdict.get("all", "FAIL")
             detail = ", ".join(f"{g}={s}" for g, s in sorted(verdict.items()))
             if status == "FAIL" and fail_on_validation:
+                record(GIVEN_UP, status, detail)
                 results.append(Row(step=step, status=status, detail=detail))
                 break
         elif step == "build":

@@ -62,6 +62,14 @@ def scoped_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_dir(spark), "storelens", job, digest)
 
 
+def files_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files in a folder; it changes when any of them is replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    each = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    found = files.select(each.alias("file")).agg(F.count(F.lit(1)).alias("files"), F.bit_xor("file").alias("digest")).first()
+    return f"{found.files}:{found.digest}"
+
+
 def next_version_name(earlier: list[str]) -> str:
     """A fresh version name that sorts after the given ones, whatever the clock says."""
     last = max((int(os.path.basename(name)[1:].split("-")[0]) for name in earlier), default=0)

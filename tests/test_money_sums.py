@@ -14,6 +14,8 @@ def _total(spark, values):
 def test_small_large_and_odd_values_reach_the_total(spark):
     assert _total(spark, [1e-7, 1e-7]) == 2e-7
     assert _total(spark, [1e33, 1.5]) == 1e33
+    assert _total(spark, [6e31, 6e31]) == 1.2e32
+    assert _total(spark, [9e21] * 3) == 2.7e22
     assert math.isnan(_total(spark, [1.0, math.nan]))
     assert _total(spark, [1.0, math.inf]) == math.inf
     assert _total(spark, [None, None]) is None

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from types import SimpleNamespace
 
 import pytest
 
@@ -43,13 +45,39 @@ def test_nightly_run_resumes_after_a_stop(spark, sf_tiny, scratch_dir, monkeypat
     assert all(r.detail.startswith("resumed") for r in again)
 
 
+def test_a_corrected_export_is_loaded_and_built_after_a_failed_validation(spark, sf_tiny, scratch_dir, monkeypatch):
+    """The exports and their verdicts are made up for the test: the first one is rejected, its correction is not."""
+    from storelens.plans import checks
+
+    exports = os.path.join(scratch_dir, "exports")
+    shutil.copytree(sf_tiny, exports, copy_function=shutil.copyfile)
+
+    def verdict(status):
+        summary = spark.createDataFrame([("all", status)], "group_id string, status string")
+        return lambda *args, **kwargs: SimpleNamespace(summary=summary)
+
+    monkeypatch.setattr(checks, "run_validation", verdict("FAIL"))
+    target = os.path.join(scratch_dir, "nightly")
+    steps = pipelines.nightly_refresh(spark, exports, target, fail_on_validation=True).collect()
+    assert [r.step for r in steps] == ["load", "validate"]
+    core = os.path.join(exports, "shop_orders_core.parquet")
+    corrected = spark.read.parquet(core).limit(10).toPandas()
+    spark.createDataFrame(corrected, spark.read.parquet(core).schema).coalesce(1).write.parquet(core + ".new")
+    os.remove(core)
+    os.rename(core + ".new", core)
+    monkeypatch.setattr(checks, "run_validation", verdict("PASS"))
+    steps = pipelines.nightly_refresh(spark, exports, target, fail_on_validation=True).collect()
+    assert [(r.step, r.detail.startswith("resumed")) for r in steps] == [(s, False) for s in pipelines.STEPS]
+    assert RawTables(spark, os.path.join(target, "raw"), layout="versioned").shop_orders_core.count() == 10
+
+
 def test_a_second_run_loads_changed_exports_and_failed_validation_is_repeated(spark, sf_tiny, odd_dir, scratch_dir, monkeypatch):
     def steps(source):
         run = pipelines.nightly_refresh(spark, source, scratch_dir, fail_on_validation=True).collect()
         return [(r.step, r.detail.startswith("resumed")) for r in run]
 
     assert steps(sf_tiny) == [("load", False), ("validate", False)]
-    assert steps(sf_tiny) == [("load", True), ("validate", False)]
+    assert steps(sf_tiny) == [("load", False), ("validate", False)]
     monkeypatch.setattr(pipelines, "STEPS", ("load",))
     assert steps(odd_dir) == [("load", False)]
     assert steps(sf_tiny) == [("load", False)]
