@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.hashing import Alphabet, scramble, text_blocks
-from storelens.llm.tables import written
+from storelens.llm.tables import broadcast_if_small, written
 
 #: Phrases kept in a task's trie before subtrees leave it, and entries of a hash table before it is split.
 TRIE_ROWS, TABLE_ROWS = 1_000_000, 100_000
@@ -62,7 +62,8 @@ class PhraseTrie:
     def __init__(self, depth: int = 0):
         self.depth = depth
         self.children: list[PhraseTrie] = []
-        self.tables: list[np.ndarray] = []  # rows of first ids, last ids and counts; merged when they are many
+        #: First ids, last ids and counts, and with words a document of each; merged when they are many.
+        self.tables: list[np.ndarray] = []
         self.merged = 0
 
     @property
@@ -91,7 +92,7 @@ class PhraseTrie:
         order = np.argsort(keys)
         starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
         counts = np.add.reduceat(table[2][order], starts)
-        merged = np.stack([*table[:2, order[starts]], counts])
+        merged = np.stack([*table[:2, order[starts]], counts, *[np.minimum.reduceat(row[order], starts) for row in table[3:]]])
         self.tables, self.merged = [merged], merged.shape[1]
         return merged
 
@@ -131,11 +132,11 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of a batch of texts: their bytes, and of every word its language, id, first byte, end and piece."""
+    """Blocks of a batch of texts: their bytes, and of every word its row, language, id, first byte, end and piece."""
     languages = batch.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
     for row, data, bounds in text_blocks(batch.column("text")):
         words, starts, ends, pieces, rows = _words(data, bounds)
-        yield data, languages[row + rows], words, starts, ends, pieces
+        yield data, row + rows, languages[row + rows], words, starts, ends, pieces
 
 
 def _map_of(phrases: DataFrame) -> np.ndarray:
@@ -157,16 +158,18 @@ def _counted(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFr
     """(head, tail, n) of the phrases of ``size`` words both of whose parts may be frequent.
 
     ``head`` and ``tail`` are the keys of the phrase without its last and without its first word;
-    those of a single word are its language and its id.
+    those of a single word are its language and its id. A word also has the ``document`` of one of its places.
     """
+    names = ["head", "tail", "n", "document"][: 3 + (size == 1)]
 
     def batch_of(table: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(row) for row in table.view(np.int64)], names=["head", "tail", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(row) for row in table.view(np.int64)], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
         for batch in batches:
-            for _, language, words, _, _, pieces in _blocks(batch):
+            documents = batch.column("document").to_numpy(zero_copy_only=False).view(np.uint64)
+            for _, rows, language, words, _, _, pieces in _blocks(batch):
                 if size == 1:
                     heads, tails = language, words
                 else:
@@ -177,12 +180,14 @@ def _counted(texts: DataFrame, size: int, frequent: np.ndarray | None) -> DataFr
                     at = np.flatnonzero(known[:-1] & known[1:] & (pieces[: 1 - size] == pieces[size - 1 :]))
                     heads, tails = keys[at], keys[at + 1]
                 if len(heads):
-                    trie.add(np.stack([heads, tails, np.ones(len(heads), np.uint64)]))
+                    example = [documents[rows]] if size == 1 else []
+                    trie.add(np.stack([heads, tails, np.ones(len(heads), np.uint64), *example]))
                 if trie.rows > TRIE_ROWS:
                     yield from map(batch_of, trie.runs(TRIE_ROWS // 2))
         yield from map(batch_of, trie.runs())
 
-    return texts.mapInArrow(count, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, ", ".join(f"{name} long" for name in names)).groupBy("head", "tail")
+    return found.agg(F.sum("n").alias("n"), *[F.min(name).alias(name) for name in names[3:]])
 
 
 def _with_keys(phrases: DataFrame) -> DataFrame:
@@ -194,25 +199,28 @@ def _with_keys(phrases: DataFrame) -> DataFrame:
     return phrases.withColumn("key", key("head", "tail"))
 
 
-def _spelled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(key, word) of the words that may be frequent, told once by each task that meets them."""
+def _spelled(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(key, word) of the words, each read from the one ``document`` that was noted for it."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told: set[int] = set()
         for batch in batches:
-            for data, language, words, starts, ends, _ in _blocks(batch):
-                keys = phrase_keys(language, words)
-                at = np.flatnonzero(_in_map(frequent, keys))
-                found, first = np.unique(keys[at], return_index=True)
-                new = [(key, k) for key, k in zip(found.view(np.int64).tolist(), at[first].tolist()) if key not in told]
-                told.update(key for key, _ in new)
-                spelled = [data[starts[k] : ends[k]].tobytes().lower() for _, k in new]
+            wanted = batch.column("keys").to_pylist()
+            for data, rows, language, words, starts, ends, _ in _blocks(batch):
+                keys = phrase_keys(language, words).view(np.int64)
+                found, spelled = [], []
+                own, firsts = np.unique(rows, return_index=True)
+                for row, first, last in zip(own, firsts, [*firsts[1:], len(rows)]):
+                    places = dict(zip(keys[first:last].tolist(), range(first, last)))
+                    at = [places[key] for key in wanted[row] if key in places]
+                    found += keys[at].tolist()
+                    spelled += [data[starts[k] : ends[k]].tobytes().lower() for k in at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key for key, _ in new], pa.int64()), pa.array(spelled, pa.binary()).cast(pa.string())],
-                    names=["key", "word"],
+                    [pa.array(found, pa.int64()), pa.array(spelled, pa.binary()).cast(pa.string())], names=["key", "word"]
                 )
 
-    return texts.mapInArrow(spell, "key long, word string").dropDuplicates(["key"])
+    wanted = written(words.groupBy("document").agg(F.collect_list("key").alias("keys")), "collocations")
+    noted = texts.join(broadcast_if_small(wanted), "document")
+    return noted.select("language", "text", "keys").mapInArrow(spell, "key long, word string").dropDuplicates(["key"])
 
 
 def _frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -225,7 +233,7 @@ def _frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataF
     frequent = written(_with_keys(words.where(F.col("n") >= least).withColumn("head", F.col("language"))), "collocations")
     in_map = _map_of(frequent)
     none = F.array().cast("array<long>")
-    level = frequent.join(_spelled(texts, in_map), "key").select(
+    level = frequent.join(_spelled(texts, frequent), "key").select(
         "language", "head", "tail", "key", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
         none.alias("lefts"), none.alias("rights"),
     )
@@ -275,7 +283,7 @@ def collocations(
     language) and ``score``. NULL and empty texts have no words; other columns are ignored.
     """
     lang = F.coalesce("lang", F.lit("und"))
-    texts = docs.select(F.xxhash64(lang).alias("language"), "text")
+    texts = docs.select(F.xxhash64(lang).alias("language"), "text", F.xxhash64(lang, "text").alias("document"))
     names = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language")).distinct()
     totals, levels = _frequent_phrases(texts, longest, least)
     phrases = reduce(DataFrame.unionByName, levels[1:])
