@@ -5,11 +5,11 @@ digest is added to one cell of each of three tables; a cell keeps the number of
 digests, their exclusive-or and the exclusive-or of their check sums. Subtracting the
 cells of two versions cancels the paragraphs they share. The rest is peeled: a cell that
 holds a single digest gives it away, which is then taken out of its other two cells, and so
-on until no cell is left. Fingerprints of a fixed size are compared first, each pair within its row;
-only pairs that differ in too much for these get larger tables, made from all of their digests.
+on until no cell is left. A fingerprint has a fixed size. To recover what two versions do not share, tables
+with room for the digests of both are subtracted, and larger ones where peeling gets stuck.
 
-Only built-in expressions and aggregates are used. The larger tables of a pair stay in one partition
-from the first aggregate to the last, and their empty cells take no space.
+Only built-in expressions and aggregates are used. The tables of a pair stay in one partition from the
+first aggregate to the last, and empty cells take no space.
 """
 
 from __future__ import annotations
@@ -35,13 +35,10 @@ PARAGRAPH_PATTERN = (
 TABLES = 3
 #: Cells per table of a stored fingerprint.
 STORED_CELLS = 8
-#: How often fingerprints, and each of the larger tables, are searched for single digests.
-PRINT_ROUNDS, ROUNDS = 8, 4
-#: Cells of a larger table for each digest of a pair.
-SPACE = 2.0
+#: How often each table is searched for single digests, and cells per table for each digest of a pair.
+ROUNDS, SPACE = 4, 2.0
 #: Whether a cell holds anything.
 FILLED = "n <> 0 or digest <> 0 or sum <> 0"
-_DIGESTS = "array<struct<n:bigint,digest:bigint,sum:bigint>>"
 
 
 def _paragraphs(text: str | Column) -> Column:
@@ -103,14 +100,18 @@ def _without(cell: Column, digest: Column) -> Column:
 
 
 def _taken_out(cells: Column, digests: Column) -> Column:
-    """A fingerprint's cells without some signed digests."""
+    """A fingerprint's cells without some signed digests, each of which is placed once."""
 
-    def remaining(cell: Column, number: Column) -> Column:
-        table = F.floor(number / STORED_CELLS).cast("int")
-        own = F.filter(digests, lambda d: _cell(d["digest"], table, F.lit(STORED_CELLS)) == number)
-        return F.aggregate(own, cell, _without)
+    def placed(d: Column) -> Column:
+        places = F.array(*[_cell(d["digest"], F.lit(table), F.lit(STORED_CELLS)) for table in range(TABLES)])
+        return F.struct(d["n"].alias("n"), d["digest"].alias("digest"), d["sum"].alias("sum"), places.alias("places"))
 
-    return F.transform(cells, remaining)
+    def remaining(of: Column) -> Column:
+        own = lambda number: F.filter(of, lambda d: F.array_contains(d["places"], number.cast("long")))
+        return F.transform(cells, lambda cell, number: F.aggregate(own(number), cell, _without))
+
+    # The array around the placed digests gives them a name, so they are not placed again for every cell.
+    return F.element_at(F.transform(F.array(F.transform(digests, placed)), remaining), 1)
 
 
 def fingerprint(digests: str | Column) -> Column:
@@ -132,34 +133,6 @@ def shown(fingerprint: str | Column) -> Column:
     )
 
 
-def _peeled_prints(left: str, right: str) -> Column:
-    """The signed digests that the difference of two fingerprints gives away, and whether peeling got stuck."""
-    cells = F.zip_with(left, right, _without)
-
-    def search(so_far: Column, _: Column) -> Column:
-        alone = F.filter(so_far["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["sum"] == _check(c["digest"])))
-        # Taken out by the next search, which lets each search name its digests once.
-        rest = _taken_out(so_far["cells"], so_far["alone"])
-        return F.struct(
-            F.when(F.size(so_far["alone"]) > 0, rest).otherwise(so_far["cells"]).alias("cells"),
-            F.when(F.size(so_far["alone"]) > 0, F.array().cast(_DIGESTS)).otherwise(F.array_distinct(alone)).alias("alone"),
-            F.concat(so_far["found"], so_far["alone"]).alias("found"),
-        )
-
-    none = F.array().cast(_DIGESTS)
-    begin = F.struct(cells.cast(_DIGESTS).alias("cells"), none.alias("alone"), none.alias("found"))
-
-    def result(end: Column) -> Column:
-        found = end["found"]
-        return F.struct(
-            F.transform(F.filter(found, lambda d: d["n"] > 0), lambda d: d["digest"]).alias("only_left"),
-            F.transform(F.filter(found, lambda d: d["n"] < 0), lambda d: d["digest"]).alias("only_right"),
-            F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["sum"] != 0)).alias("stuck"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * PRINT_ROUNDS)), begin, search, result)
-
-
 def _peeled(cells: DataFrame, table: int) -> DataFrame:
     """Take the digests that stand alone in a cell of one table out of all their cells.
 
@@ -217,17 +190,11 @@ def _compared(pairs: DataFrame, space: float) -> DataFrame:
 def differences(pairs: DataFrame) -> DataFrame:
     """The paragraph digests that two versions do not share, and how alike the versions are.
 
-    ``pairs`` has a unique ``pair``, the digest arrays ``left`` and ``right`` and, where they are known,
-    their fingerprints ``left_print`` and ``right_print``. Pass a written table, for it is read again
-    when a pair needs larger tables. The result has ``pair``, ``only_left``, ``only_right`` and
+    ``pairs`` has a unique ``pair`` and the digest arrays ``left`` and ``right``. Pass a written table, for it is
+    read again when a pair needs larger tables. The result has ``pair``, ``only_left``, ``only_right`` and
     ``likeness``: shared digests over all of both, from 0 to 1. Two texts without paragraphs are alike (1).
     """
     results, pending, space = [], pairs, SPACE
-    if "left_print" in pairs.columns:
-        peeled = pairs.select("pair", _peeled_prints("left_print", "right_print").alias("peeled"))
-        compared = written(peeled.select("pair", "peeled.*"), "fingerprints")
-        results.append(compared.where(~F.col("stuck")))
-        pending = pairs.join(compared.where("stuck").select("pair"), "pair", "left_semi")
     while True:
         compared = written(_compared(pending, space), "fingerprints")
         results.append(compared.where(~F.col("stuck")))
@@ -235,17 +202,19 @@ def differences(pairs: DataFrame) -> DataFrame:
         if stuck.isEmpty():
             break
         pending, space = pairs.join(stuck, "pair", "left_semi"), space * 4
-    recovered = reduce(DataFrame.unionByName, results).drop("stuck")
+    recovered = reduce(DataFrame.unionByName, results).select(
+        "pair", "only_left", "only_right", (F.size("only_left") + F.size("only_right")).alias("different")
+    )
     none = F.array().cast("array<long>")
     sizes = pairs.select("pair", (F.size("left") + F.size("right")).alias("size"))
     found = sizes.join(recovered, "pair", "left").select(
         "pair",
         "size",
+        F.coalesce("different", F.lit(0)).alias("different"),
         F.sort_array(F.coalesce("only_left", none)).alias("only_left"),
         F.sort_array(F.coalesce("only_right", none)).alias("only_right"),
     )
-    different = F.size("only_left") + F.size("only_right")
-    share = F.try_divide(F.col("size") - different, F.col("size") + different)
+    share = F.try_divide(F.col("size") - F.col("different"), F.col("size") + F.col("different"))
     return found.select("pair", "only_left", "only_right", F.coalesce(share, F.lit(1.0)).alias("likeness"))
 
 
@@ -267,8 +236,6 @@ def compare_versions(rows: DataFrame, key: str, own: str, others: dict[str, str]
             F.col(key).alias("pair"),
             F.col(own).alias("left"),
             F.col(other).alias("right"),
-            fingerprint(own).alias("left_print"),
-            fingerprint(other).alias("right_print"),
         )
         names = [key, f"not_in_{name}", f"only_in_{name}", f"near_{name}"]
         compared = compared.join(differences(pairs).toDF(*names), key)

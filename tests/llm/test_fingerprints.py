@@ -37,14 +37,10 @@ def test_pairs_that_cannot_be_peeled_are_tried_with_larger_tables(spark, monkeyp
     assert len(sizes) > 1
 
 
-def test_differences_are_the_digests_of_one_side(spark, monkeypatch):
+def test_differences_are_the_digests_of_one_side(spark):
     rows, pairs = _pairs(spark, 100)
-    pairs = pairs.select("*", *[fingerprints.fingerprint(side).alias(f"{side}_print") for side in ("left", "right")])
-    retried, compared = [], fingerprints._compared
-    monkeypatch.setattr(fingerprints, "_compared", lambda p, space: retried.append(p.count()) or compared(p, space))
     found = {row["pair"]: (row["only_left"], row["only_right"]) for row in fingerprints.differences(pairs).collect()}
     assert found == {k: (sorted(set(a) - set(b)), sorted(set(b) - set(a))) for k, a, b in rows}
-    assert 0 < retried[0] < 70
 
 
 def test_differing_paragraphs_are_told(spark):
