@@ -13,8 +13,6 @@ the trees, and no task sees more of a group than its own subtrees.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +43,9 @@ def _climb(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
     """Build ``levels`` levels above the nodes: adds their ``__block``, its ``__top`` node and the ``__proof`` up to it."""
     place, size, top = F.col("__place"), F.col("__size"), F.col("__top")
     none = F.array().cast("array<struct<before:string,after:string>>")
-    rows = nodes.withColumns({"__block": F.floor(place / fanout**levels), "__top": F.col("__node"), "__proof": none})
+    # Partitioned by whole subtrees, so that none of the windows below shuffles again.
+    blocks = nodes.withColumn("__block", F.floor(place / fanout**levels)).repartition("__tree", "__block")
+    rows = blocks.withColumnRenamed("__node", "__top").withColumn("__proof", none)
     for level in range(levels):
         slot = F.floor(place / fanout**level) % fanout
         family = Window.partitionBy("__tree", "__block", F.floor(place / fanout ** (level + 1)))
@@ -68,9 +68,10 @@ def _proven(nodes: DataFrame, fanout: int, largest: int) -> tuple[DataFrame, Dat
     ``nodes`` has ``__tree``, ``__place`` (from 0), ``__size`` (nodes of the tree) and ``__node``;
     ``largest`` is the greatest size.
     """
-    levels = max(1, int(math.log(BLOCK, fanout) + 1e-9))
-    span = fanout**levels
-    rows = _climb(nodes, fanout, levels)
+    levels, span = 1, fanout
+    while span < largest and span * fanout <= BLOCK:
+        levels, span = levels + 1, span * fanout
+    rows = written(_climb(nodes, fanout, levels), "manifest")
     if largest <= span:
         rows = rows.withColumnRenamed("__top", "__root").drop("__block")
         return rows, rows.where("__place = 0").select("__tree", "__root")
@@ -136,6 +137,6 @@ def manifest(rows: DataFrame, group: str, key: str, leaf: str = "leaf", fanout:
     )
     above, _ = _proven(written(forest, "manifest"), fanout, trees or 0)
     above = above.select(F.col("__place").alias("__tree"), F.col("__proof").alias("__rest"), F.col("__root").alias("root"))
-    above = broadcast_if_small(written(above, "manifest"), rows=10_000)
+    above = broadcast_if_small(above, rows=10_000)
     joined = grouped.withColumnRenamed("__root", "subroot").join(above, "__tree")
     return joined.select(*placed.drop("__tree", "__place", "__size", "__node").columns, "subroot", "root", F.concat("__proof", "__rest").alias("proof"))
