@@ -1,12 +1,15 @@
-"""What ad spend adds to store revenue, on its own day and later."""
+"""What ad spend adds to store revenue, on its own day and later, and whether its sources agree."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import exact_sum, utc_date
+from storelens.functions.columns import exact_sum, month_start, utc_date
+from storelens.operators.quality import union_all
 
 PLATFORMS = ("bing", "facebook", "google_ads", "pinterest")
 DECAYS = tuple(k / 10 for k in range(10))
@@ -63,3 +66,53 @@ def spend_carryover(
         rows.append((platform, float(spent[:, k].sum()), decay, effect, None if effect is None else effect / (1 - decay)))
     schema = "platform string, total_spend double, decay double, same_day_effect double, total_effect double"
     return orders.sparkSession.createDataFrame(rows, schema)
+
+
+#: Reports of each platform by table: (date column, amount column, the figure that the amounts add to).
+PLATFORM_REPORTS = {
+    "facebook": {
+        "social_adset_monthly": ("date", "amount_spent_usd", "monthly"),
+        "social_campaign_daily": ("reporting_starts", "amount_spent_usd", "daily"),
+        "social_account_daily": ("reporting_starts", "amount_spent_usd", "daily"),
+    },
+    "google_ads": {
+        "search_keyword_monthly": ("month", "cost", "monthly"),
+        "shopping_product_monthly": ("month", "cost", "monthly"),
+    },
+}
+
+
+def ad_spend_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The daily spend feed beside the platforms' own monthly and daily reports, per platform and month.
+
+    ``tables`` are raw tables by name. A month appears if any source has a row in it; rows without a date form a
+    NULL month. A source without an amount in a month gives NULL, and so does a difference from it.
+    """
+    feed = tables["ad_spend_daily"].where(F.col("platform").isin(*PLATFORM_REPORTS))
+    amounts = [feed.select("platform", month_start("date").alias("report_month"), F.lit("feed").alias("source"), F.col("spend").alias("amount"))]
+    for platform, reports in PLATFORM_REPORTS.items():
+        for table, (date, amount, source) in reports.items():
+            amounts.append(
+                tables[table].select(
+                    F.lit(platform).alias("platform"),
+                    month_start(date).alias("report_month"),
+                    F.lit(source).alias("source"),
+                    F.col(amount).alias("amount"),
+                )
+            )
+
+    def spend(source: str) -> Column:
+        return exact_sum(F.when(F.col("source") == source, F.col("amount")))
+
+    difference = F.col("feed_spend") - F.col("monthly_report_spend")
+    return (
+        union_all(amounts)
+        .groupBy("platform", "report_month")
+        .agg(
+            spend("feed").alias("feed_spend"),
+            spend("monthly").alias("monthly_report_spend"),
+            spend("daily").alias("daily_report_spend"),
+        )
+        .withColumn("difference", difference)
+        .withColumn("difference_share", F.try_divide("difference", "monthly_report_spend"))
+    )

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from storelens.operators import quality
+from storelens.operators import profiling, quality
 from storelens.sources import storage
 from storelens.sources.raw import RawTables
 from storelens.sources.schemas import RAW_TABLES
@@ -34,6 +34,11 @@ def _tables(raw: RawTables, names) -> dict[str, DataFrame]:
     return {n: raw.get(n) for n in names}
 
 
+def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completeness, variety and range of every column of the raw tables and the product lookup."""
+    return profiling.profile_tables(_tables(_raw(spark, source_dir), [*RAW_TABLES, "product_map"]))
+
+
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw table holds exactly its expected number of rows."""
     raw = _raw(spark, source_dir)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import attribution, histories, retention, staging, summaries
+from storelens.operators import attribution, demand, histories, retention, staging, summaries
 from storelens.sources import storage
 from storelens.sources.raw import RawTables
 
@@ -36,6 +36,18 @@ def spend_carryover(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.spend_carryover(_orders(spark, source_dir), spend)
 
 
+def ad_spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily spend feed against the platforms' own reports, per platform and month."""
+    raw = RawTables(spark, source_dir)
+    reports = [table for tables in attribution.PLATFORM_REPORTS.values() for table in tables]
+    return attribution.ad_spend_reconciliation({name: raw.get(name) for name in ["ad_spend_daily", *reports]})
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str, forecast_date: str = "2020-10-05") -> DataFrame:
+    """Weekly units of each product for twelve weeks from ``forecast_date`` on, beside their forecast."""
+    return demand.product_demand_forecast(RawTables(spark, source_dir).get("shop_order_lines"), forecast_date)
+
+
 def _stored(spark: SparkSession, source_dir: str, target: str | None, name: str, summary: DataFrame) -> DataFrame:
     root = target if target is not None else storage.scoped_dir(spark, "summaries", source_dir)
     return storage.read_version(spark, storage.replace_table(summary, os.path.join(root, name)))
