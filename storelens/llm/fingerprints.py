@@ -21,23 +21,22 @@ from pyspark.sql import functions as F
 
 from storelens.llm.tables import written
 
+#: Characters that end a stretch of a long line, with the rest of their word: marks that end sentences and, for text
+#: without marks, a letter and some ideographs. Further ranges would make the class many times slower to match.
+STOPS = r".!?bB\x{6600}-\x{67ff}"
 #: Paragraphs are lines; the first characters of a line and each further stretch have digests of their own.
-#: What the text says sets where a stretch ends, so that the cuts after an edit stay in place: before a word that
-#: starts as the last one ended, after a run of one word or after a full stop of scripts without spaces; failing
-#: that, after a doubled character.
+#: What the text says sets where a stretch ends, so that the cuts after an edit stay in place.
 PARAGRAPH_PATTERN = (
     r"(?<![^\n])[^\n]{1,12}"
-    r"|[^\n]{1,200}?(?:[ \t](?:(?<=(\S)[ \t])(?=\1)|(\S++)[ \t]\2[ \t](?!\2(?!\S)))|[。！？]|(?=\n)|\z)"
-    r"|[^\n]{0,198}?(\S)\3"
-    r"|[^\n]{1,199}[ \t]"
-    r"|[^\n]{1,200}"
+    rf"|[^\n{STOPS}]{{0,400}}+(?:[^\n \t]{{0,20}}+[ \t]|[^\n])"
+    r"|[^\n]+"
 )
 TABLES = 3
 #: Cells per table of a stored fingerprint.
 STORED_CELLS = 8
-#: How often each table is searched for single digests, and cells per table for each digest of a pair. At this load
-#: about one digest in 400,000 is left after four searches; pairs that keep any get larger tables.
-ROUNDS, SPACE = 2, 2.0
+#: Cells per table for each digest of a pair. Empty cells cost nothing, and at this load about one digest in two
+#: million is left when each table has been searched once; pairs that keep any get larger tables.
+SPACE = 8.0
 #: Whether a cell holds anything.
 FILLED = "n <> 0 or digest <> 0 or sum <> 0"
 
@@ -50,7 +49,7 @@ def paragraph_digests(text: str | Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs; none for an empty or NULL text.
 
     Long lines are cut into stretches at places set by their content, so an edit changes the
-    digests near it only, and a short text still keeps some of its digests. Only where 200
+    digests near it only, and a short text still keeps some of its digests. Only where 400
     characters hold no such place can an edit reach further, up to the next one.
     """
     return F.array_distinct(F.transform(_paragraphs(text), lambda p: F.xxhash64(p)))
@@ -104,15 +103,17 @@ def _taken_out(cells: Column, digests: Column) -> Column:
     """A fingerprint's cells without some signed digests, each of which is placed once."""
 
     def placed(d: Column) -> Column:
-        places = F.array(*[_cell(d["digest"], F.lit(table), F.lit(STORED_CELLS)) for table in range(TABLES)])
-        return F.struct(d["n"].alias("n"), d["digest"].alias("digest"), d["sum"].alias("sum"), places.alias("places"))
+        places = [_cell(d["digest"], F.lit(table), F.lit(STORED_CELLS)).alias(f"place{table}") for table in range(TABLES)]
+        return F.struct(d["n"].alias("n"), d["digest"].alias("digest"), d["sum"].alias("sum"), *places)
 
-    def remaining(of: Column) -> Column:
-        own = lambda number: F.filter(of, lambda d: F.array_contains(d["places"], number.cast("long")))
-        return F.transform(cells, lambda cell, number: F.aggregate(own(number), cell, _without))
+    def remaining(of: Column, table: int) -> Column:
+        first = table * STORED_CELLS
+        own = lambda number: F.filter(of, lambda d: d[f"place{table}"] == number + first)
+        return F.transform(F.slice(cells, first + 1, STORED_CELLS), lambda cell, number: F.aggregate(own(number), cell, _without))
 
     # The array around the placed digests gives them a name, so they are not placed again for every cell.
-    return F.element_at(F.transform(F.array(F.transform(digests, placed)), remaining), 1)
+    named = F.array(F.transform(digests, placed))
+    return F.element_at(F.transform(named, lambda of: F.concat(*[remaining(of, table) for table in range(TABLES)])), 1)
 
 
 def fingerprint(digests: str | Column) -> Column:
@@ -166,7 +167,7 @@ def _peeled(cells: DataFrame, table: int) -> DataFrame:
 def _recovered(cells: DataFrame) -> DataFrame:
     """(pair, digests of the left side only, of the right side only, whether peeling got stuck)."""
     cells = cells.where(FILLED).withColumn("found", F.lit(0).cast("long"))
-    cells = reduce(_peeled, list(range(TABLES)) * ROUNDS, cells)
+    cells = reduce(_peeled, range(TABLES), cells)
     found = F.col("cell") < 0
     return cells.groupBy("pair").agg(
         F.collect_list(F.when(found & (F.col("n") > 0), F.col("digest"))).alias("only_left"),
