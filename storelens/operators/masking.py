@@ -73,7 +73,10 @@ def changed_values(table_name: str, table: DataFrame, masked: Mapping[str, Colum
 
     Equal values are counted together before the shuffle, so a value that fills a column is one row per task.
     """
-    changes = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("clear"), new.alias("masked")) for name, new in masked.items()])
+    changes = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("clear"), new.alias("masked"))
+        for name, new in masked.items()
+    ])
     values = table.select(F.inline(F.filter(changes, lambda c: c["clear"] != c["masked"])))
     counted = values.groupBy("column_name", "clear", "masked").agg(F.count(F.lit(1)).alias("rows"))
     return counted.groupBy("column_name").agg(
