@@ -102,6 +102,7 @@ def describe_token_files(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([stored.schema["doc_id"], stored.schema["part"], *numbers])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder_of.cache_clear()  # a worker process that wrote files before still remembers their words
         for batch in batches:
             ids = batch.column("ids")
             values = np.ascontiguousarray(ids.values.to_numpy(zero_copy_only=False), "<i4")

@@ -27,10 +27,11 @@ import regex
 
 #: Characters of a text encoded at once, and of the first overlap between two chunks.
 CHUNK, OVERLAP = 1 << 16, 1 << 9
-#: Pieces, and words of them, remembered per worker process before half of them are forgotten.
-REMEMBERED = 500_000
-#: Pieces whose characters belong to the same classes in every version of Unicode.
-PLAIN = re.compile("[!-~\u00a1-\u024f]+")
+#: Pieces, and words of them, remembered per worker process before half of them are forgotten. A dictionary
+#: quadruples its memory between 349,525 entries and the next one after some were deleted, so it is kept below that.
+REMEMBERED = 349_000
+#: Pieces, or many joined by spaces, whose characters belong to the same classes in every version of Unicode.
+PLAIN = re.compile("[ -~\u00a1-\u024f]+")
 
 
 @functools.lru_cache(maxsize=2)
@@ -39,10 +40,12 @@ def encoder_of(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def forget_newest(memory: dict) -> None:
-    """Keep what was learned first: frequent words turn up early, rare ones all the time."""
-    for key in list(itertools.islice(memory, REMEMBERED // 2, None)):
-        del memory[key]
+def without_newest(memory: dict) -> dict:
+    """Keep what was learned first: frequent words turn up early, rare ones all the time.
+
+    The result is a new dictionary, as one with deleted entries keeps their room and grows beyond it.
+    """
+    return dict(itertools.islice(memory.items(), REMEMBERED // 2))
 
 
 class TextEncoder:
@@ -99,33 +102,36 @@ class TextEncoder:
         missing = set(pieces).difference(known)
         if missing:
             if len(known) + len(missing) > REMEMBERED:
-                forget_newest(known)
+                known = self.known = without_newest(known)
                 missing = set(pieces).difference(known)
             self._learn(missing)
         return b"".join(map(known.__getitem__, pieces))
 
     def _learn(self, pieces: set[bytes]) -> None:
-        texts = {piece: piece.decode("utf-8", "replace") for piece in pieces}
-        plain = {piece: text for piece, text in texts.items() if PLAIN.fullmatch(text)} if self.split_words else {}
+        other = list(pieces)
+        joined = b" ".join(other).decode("utf-8", "replace")
+        if self.split_words and PLAIN.fullmatch(joined):
+            self._learn_plain(other, joined)
+            return
+        texts = dict(zip(other, joined.split(" "), strict=True))
+        plain = [piece for piece, text in texts.items() if PLAIN.fullmatch(text)] if self.split_words else []
         if plain:
-            self._learn_plain(plain)
-        other = [piece for piece in pieces if piece not in plain]
-        encoded = self.tokenizer.encode_batch_fast([texts[piece] for piece in other], add_special_tokens=False)
-        for piece, found in zip(other, encoded):
+            self._learn_plain(plain, " ".join([texts.pop(piece) for piece in plain]))
+        encoded = self.tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
+        for piece, found in zip(texts, encoded, strict=True):
             self.known[piece] = array("I", found.ids).tobytes()
 
-    def _learn_plain(self, pieces: dict[bytes, str]) -> None:
+    def _learn_plain(self, pieces: list[bytes], joined: str) -> None:
         """Learn pieces by their words; no step before the model looks across a space."""
-        joined = " ".join(pieces.values())
         if self.tokenizer.normalizer:
             joined = self.tokenizer.normalizer.normalize_str(joined)
-        split = [self.split_words(text) for text in joined.split(" ")]
+        split = list(map(self.split_words, joined.split(" ")))
         words = self.words
-        missing = list({word for found in split for word in found if word not in words})
+        missing = list(set(itertools.chain.from_iterable(split)).difference(words))
         if missing:
             if len(words) + len(missing) > REMEMBERED:
-                forget_newest(words)
-                missing = list({word for found in split for word in found if word not in words})
+                words = self.words = without_newest(words)
+                missing = list(set(itertools.chain.from_iterable(split)).difference(words))
             space = self.to_bytes.pre_tokenize_str(" ")[0][0]
             mapped = self.to_bytes.pre_tokenize_str(" ".join(missing))[0][0].split(space)
             for word, symbols in zip(missing, mapped, strict=True):

@@ -1,6 +1,7 @@
 """Token counts and token files against the tokenizer library on whole texts."""
 
 import os
+import sys
 import tempfile
 import zlib
 
@@ -103,3 +104,13 @@ def test_unseen_pieces_keep_the_ids_of_the_library_when_memory_is_full(monkeypat
     ]
     for text in texts * 2:
         assert np.frombuffer(encoder.ids(text.encode()), "<u4").tolist() == _whole("word_bpe_49k.json", text), text
+
+
+def test_remembered_words_take_bounded_memory(monkeypatch):
+    """Invented words, many more than are remembered: the dictionaries don't grow beyond their number."""
+    monkeypatch.setattr(tokenizing, "REMEMBERED", 340)
+    encoder = TextEncoder(WORDS)
+    for k in range(200):
+        encoder.ids(" ".join(f"w{chr(97 + k % 26)}{chr(97 + i % 26)}{k * 50 + i}" for i in range(50)).encode())
+    room = sys.getsizeof(dict.fromkeys(range(340)))
+    assert sys.getsizeof(encoder.known) <= room and sys.getsizeof(encoder.words) <= 2 * room
