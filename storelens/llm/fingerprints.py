@@ -164,20 +164,8 @@ def _peeled(cells: DataFrame, table: int) -> DataFrame:
     return _summed(moved, ["pair", "cells", "found"]).where(FILLED)
 
 
-def _recovered(cells: DataFrame) -> DataFrame:
-    """(pair, digests of the left side only, of the right side only, whether peeling got stuck)."""
-    cells = cells.where(FILLED).withColumn("found", F.lit(0).cast("long"))
-    cells = reduce(_peeled, range(TABLES), cells)
-    found = F.col("cell") < 0
-    return cells.groupBy("pair").agg(
-        F.collect_list(F.when(found & (F.col("n") > 0), F.col("digest"))).alias("only_left"),
-        F.collect_list(F.when(found & (F.col("n") < 0), F.col("digest"))).alias("only_right"),
-        F.max(~found).alias("stuck"),
-    )
-
-
 def _compared(pairs: DataFrame, space: float) -> DataFrame:
-    """What tables with ``space`` cells for each digest of a pair give away."""
+    """The cells left of tables with ``space`` cells for each digest of a pair; recovered digests are in cell -1."""
     both = F.size("left") + F.size("right")
     signed = F.concat(
         F.transform("left", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("n"))),
@@ -186,7 +174,31 @@ def _compared(pairs: DataFrame, space: float) -> DataFrame:
     elements = pairs.repartition("pair").select(
         "pair", F.ceil(space * (both + 16)).alias("cells"), F.inline(signed)
     )
-    return _recovered(_filled(elements, ["pair", "cells"]))
+    cells = _filled(elements, ["pair", "cells"]).where(FILLED).withColumn("found", F.lit(0).cast("long"))
+    return reduce(_peeled, range(TABLES), cells)
+
+
+def _all_compared(pairs: DataFrame, results: dict[str, Column]) -> DataFrame:
+    """Aggregates of the cells of every pair that differs, from tables that are enlarged until all digests are found."""
+    aggregates = [*[of.alias(name) for name, of in results.items()], F.max(F.col("cell") >= 0).alias("stuck")]
+    peeled, pending, space = [], pairs, SPACE
+    while True:
+        compared = written(_compared(pending, space).groupBy("pair").agg(*aggregates), "fingerprints")
+        peeled.append(compared.where(~F.col("stuck")))
+        stuck = compared.where("stuck").select("pair")
+        if stuck.isEmpty():
+            return reduce(DataFrame.unionByName, peeled).drop("stuck")
+        pending, space = pairs.join(stuck, "pair", "left_semi"), space * 4
+
+
+def _likeness(different: Column) -> Column:
+    """Shared digests over all of both sides of a pair; two texts without paragraphs are alike (1)."""
+    different = F.coalesce(different, F.lit(0))
+    return F.coalesce(F.try_divide(F.col("size") - different, F.col("size") + different), F.lit(1.0))
+
+
+def _sizes(pairs: DataFrame) -> DataFrame:
+    return pairs.select("pair", (F.size("left") + F.size("right")).alias("size"))
 
 
 def differences(pairs: DataFrame) -> DataFrame:
@@ -196,49 +208,42 @@ def differences(pairs: DataFrame) -> DataFrame:
     read again when a pair needs larger tables. The result has ``pair``, ``only_left``, ``only_right`` and
     ``likeness``: shared digests over all of both, from 0 to 1. Two texts without paragraphs are alike (1).
     """
-    results, pending, space = [], pairs, SPACE
-    while True:
-        compared = written(_compared(pending, space), "fingerprints")
-        results.append(compared.where(~F.col("stuck")))
-        stuck = compared.where("stuck").select("pair")
-        if stuck.isEmpty():
-            break
-        pending, space = pairs.join(stuck, "pair", "left_semi"), space * 4
-    recovered = reduce(DataFrame.unionByName, results).select(
-        "pair", "only_left", "only_right", (F.size("only_left") + F.size("only_right")).alias("different")
-    )
+    sides = {"only_left": F.col("n") > 0, "only_right": F.col("n") < 0}
+    lists = {name: F.collect_list(F.when((F.col("cell") < 0) & side, F.col("digest"))) for name, side in sides.items()}
+    recovered = _all_compared(pairs, lists).withColumn("different", F.size("only_left") + F.size("only_right"))
     none = F.array().cast("array<long>")
-    sizes = pairs.select("pair", (F.size("left") + F.size("right")).alias("size"))
-    found = sizes.join(recovered, "pair", "left").select(
-        "pair",
-        "size",
-        F.coalesce("different", F.lit(0)).alias("different"),
-        F.sort_array(F.coalesce("only_left", none)).alias("only_left"),
-        F.sort_array(F.coalesce("only_right", none)).alias("only_right"),
+    return _sizes(pairs).join(recovered, "pair", "left").select(
+        "pair", *[F.sort_array(F.coalesce(name, none)).alias(name) for name in sides], _likeness(F.col("different")).alias("likeness")
     )
-    share = F.try_divide(F.col("size") - F.col("different"), F.col("size") + F.col("different"))
-    return found.select("pair", "only_left", "only_right", F.coalesce(share, F.lit(1.0)).alias("likeness"))
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
-    """How alike the two versions of each pair are; see ``differences``."""
-    return differences(pairs).select("pair", "likeness")
+    """How alike the two versions of each pair are, as in ``differences``.
+
+    The recovered digests are counted, not kept: those of unlike texts would take as much room as the texts' own.
+    """
+    count = {"different": F.count_if((F.col("cell") < 0) & (F.col("n") != 0))}
+    return _sizes(pairs).join(_all_compared(pairs, count), "pair", "left").select("pair", _likeness(F.col("different")).alias("likeness"))
 
 
-def compare_versions(rows: DataFrame, key: str, own: str, others: dict[str, str]) -> DataFrame:
+def compare_versions(rows: DataFrame, key: str, own: str, others: dict[str, str], scored: dict[str, str] | None = None) -> DataFrame:
     """Compare the text of every row with other versions of it.
 
     ``key`` is unique; ``own`` and the values of ``others`` are columns of paragraph digests. For each name in
     ``others`` the result adds ``near_<name>`` (see ``differences``) and the digests that only one side has,
-    ``not_in_<name>`` and ``only_in_<name>``. Pass a written table.
+    ``not_in_<name>`` and ``only_in_<name>``. Versions in ``scored`` get ``near_<name>`` alone, which spares
+    writing the digests. Pass a written table.
     """
     compared = rows
-    for name, other in others.items():
+    for name, other in (others | (scored or {})).items():
         pairs = rows.select(
             F.col(key).alias("pair"),
             F.col(own).alias("left"),
             F.col(other).alias("right"),
         )
-        names = [key, f"not_in_{name}", f"only_in_{name}", f"near_{name}"]
-        compared = compared.join(differences(pairs).toDF(*names), key)
+        if name in others:
+            found = differences(pairs).toDF(key, f"not_in_{name}", f"only_in_{name}", f"near_{name}")
+        else:
+            found = likeness(pairs).toDF(key, f"near_{name}")
+        compared = compared.join(found, key)
     return compared

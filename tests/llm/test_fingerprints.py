@@ -92,3 +92,16 @@ def test_versions_of_each_row_are_compared(spark):
         own, other = set(row["own"]), set(row["longer"])
         assert row["only_in_longer"] == sorted(other - own) and row["not_in_longer"] == sorted(own - other)
         assert row["near_longer"] == len(own & other) / len(own | other) and row["near_nothing"] == (not own)
+
+
+def test_scored_versions_write_no_digests(spark, monkeypatch):
+    """The likeness is the same, and only numbers are written for it."""
+    tables = []
+    monkeypatch.setattr(fingerprints, "written", lambda df, name: tables.append(df.dtypes) or df.localCheckpoint())
+    rows = _pairs(spark, 60)[1]
+    listed = fingerprints.compare_versions(rows, "pair", "left", {"other": "right"}).select("pair", "near_other")
+    assert any(kind == "array<bigint>" for columns in tables for _, kind in columns)
+    tables.clear()
+    scored = fingerprints.compare_versions(rows, "pair", "left", {}, {"other": "right"}).select("pair", "near_other")
+    assert not any(kind.startswith("array") for columns in tables for _, kind in columns)
+    assert sorted(scored.collect()) == sorted(listed.collect())
