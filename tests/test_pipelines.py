@@ -51,6 +51,7 @@ def test_a_corrected_export_is_loaded_and_built_after_a_failed_validation(spark,
 
     exports = os.path.join(scratch_dir, "exports")
     shutil.copytree(sf_tiny, exports, copy_function=shutil.copyfile)
+    os.chmod(exports, 0o755)  # the copy of a read-only folder is read-only
 
     def verdict(status):
         summary = spark.createDataFrame([("all", status)], "group_id string, status string")
