@@ -22,8 +22,8 @@ def token_count(text: str | Column, tokenizer: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(tokenizer)
         for texts in batches:
-            texts = texts.cast(pa.large_binary())
-            yield pa.array([len(encoder.ids(text.as_py() or b"")) // 4 for text in texts], pa.int64())
+            texts = texts.cast(pa.large_binary()).to_pylist()
+            yield pa.array([len(ids) // 4 for ids in encoder.ids_of_each(texts)], pa.int64())
 
     return count(text)
 

@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             for first in range(0, len(texts), 500):
-                encoded = [encoder.ids(text.as_py() or b"") + end for text in texts[first : first + 500]]
+                encoded = [ids + end for ids in encoder.ids_of_each(texts[first : first + 500].to_pylist())]
                 lengths = np.array([len(ids) // 4 for ids in encoded], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 values = np.frombuffer(b"".join(encoded), "<i4")

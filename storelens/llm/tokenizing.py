@@ -3,9 +3,9 @@
 Two things keep long and repetitive corpora affordable without changing a single id:
 
 * Tokenizers that drop white space encode each white-space-separated piece on its
-  own, so the ids of a piece are looked up when it was met before. Unseen pieces of
-  Latin letters, digits and signs are normalised and mapped to bytes many at a time,
-  and only their unseen words go through the tokenizer's model.
+  own, so the ids of a piece are looked up when it was met before, once for many
+  texts. Unseen pieces of Latin letters, digits and signs are normalised, split and
+  mapped to bytes together, and only their unseen words go through the tokenizer's model.
 * A text too long to encode at once is cut into overlapping chunks, encoded with the
   places of their tokens. Two neighbouring chunks are spliced where both start a word
   of the tokenizer at the same place: from there on the splitting into words no longer
@@ -21,17 +21,34 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Characters of a text encoded at once, and of the first overlap between two chunks.
 CHUNK, OVERLAP = 1 << 16, 1 << 9
+#: Bytes of texts whose pieces are looked up together.
+TOGETHER = 1 << 19
 #: Pieces, and words of them, remembered per worker process before half of them are forgotten. A dictionary
 #: quadruples its memory between 349,525 entries and the next one after some were deleted, so it is kept below that.
 REMEMBERED = 349_000
 #: Pieces, or many joined by spaces, whose characters belong to the same classes in every version of Unicode.
 PLAIN = re.compile("[ -~\u00a1-\u024f]+")
+NOT_ASCII = re.compile(r"[^\x00-\x7f]")
+#: A normalizer that does to plain pieces what ``str.lower`` does, only slower.
+LOWER_CASE = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+#: Stands between the ids of pieces: no vocabulary has so many tokens.
+BETWEEN = b"\xff\xff\xff\xff"
 
 
 @functools.lru_cache(maxsize=2)
@@ -75,9 +92,14 @@ class TextEncoder:
         if self.by_piece and [(s["type"], s.get("use_regex"), s.get("add_prefix_space")) for s in steps[1:]] == [
             ("ByteLevel", False, False)
         ]:
-            self.split_words = regex.compile(pattern).findall
-            self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.split_words = regex.compile(f"{pattern}| ").findall
+            to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.symbols = functools.lru_cache(1 << 10)(lambda letter: to_bytes.pre_tokenize_str(letter)[0][0])
             self.model = self.tokenizer.model
+            normalizer = self.tokenizer.normalizer
+            self.normalize = normalizer.normalize_str if normalizer else str
+            if rules["normalizer"] == LOWER_CASE:
+                self.normalize = str.lower
 
     @staticmethod
     def _drops_white_space(rules: dict, first: dict, pattern: str) -> bool:
@@ -95,25 +117,51 @@ class TextEncoder:
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        if not self.by_piece or len(text) > self.chunk or any(token in text for token in self.added_bytes):
-            return self.long_ids(text.decode("utf-8", "replace")).tobytes()
-        pieces = text.split()  # of bytes: at ASCII white space only
-        known = self.known
-        missing = set(pieces).difference(known)
+        return next(self.ids_of_each([text]))
+
+    def ids_of_each(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """The :meth:`ids` of many texts, in their order; None has none."""
+        held, size = [], 0
+        for text in texts:
+            text = text or b""
+            if not self.by_piece or len(text) > self.chunk or any(token in text for token in self.added_bytes):
+                yield from self._looked_up(held)
+                yield self.long_ids(text.decode("utf-8", "replace")).tobytes()
+                held, size = [], 0
+                continue
+            held.append(text)
+            size += len(text)
+            if size > TOGETHER:
+                yield from self._looked_up(held)
+                held, size = [], 0
+        yield from self._looked_up(held)
+
+    def _looked_up(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of texts from those of their pieces, each different piece being looked up once."""
+        if not texts:
+            return
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        met = split.values.dictionary_encode()
+        pieces = met.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, pieces))
+        missing = [piece for piece, ids in zip(pieces, found, strict=True) if ids is None]
         if missing:
-            if len(known) + len(missing) > REMEMBERED:
-                known = self.known = without_newest(known)
-                missing = set(pieces).difference(known)
+            if len(self.known) + len(missing) > REMEMBERED:
+                self.known = without_newest(self.known)
             self._learn(missing)
-        return b"".join(map(known.__getitem__, pieces))
-
-    def _learn(self, pieces: set[bytes]) -> None:
-        other = list(pieces)
-        joined = b" ".join(other).decode("utf-8", "replace")
+            found = [self.known[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)]
+        found = pa.array(found, pa.large_binary()).take(met.indices)
+        _, ends, ids = found.buffers()
+        ids = memoryview(ids or b"")
+        for begin, end in itertools.pairwise(np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()):
+            yield bytes(ids[begin:end])
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        joined = b" ".join(pieces).decode("utf-8", "replace")
         if self.split_words and PLAIN.fullmatch(joined):
-            self._learn_plain(other, joined)
+            self._learn_plain(pieces, joined)
             return
-        texts = dict(zip(other, joined.split(" "), strict=True))
+        texts = dict(zip(pieces, joined.split(" "), strict=True))
         plain = [piece for piece, text in texts.items() if PLAIN.fullmatch(text)] if self.split_words else []
         if plain:
             self._learn_plain(plain, " ".join([texts.pop(piece) for piece in plain]))
@@ -123,21 +171,19 @@ class TextEncoder:
 
     def _learn_plain(self, pieces: list[bytes], joined: str) -> None:
         """Learn pieces by their words; no step before the model looks across a space."""
-        if self.tokenizer.normalizer:
-            joined = self.tokenizer.normalizer.normalize_str(joined)
-        split = list(map(self.split_words, joined.split(" ")))
+        split = self.split_words(self.normalize(joined))  # with the spaces between the pieces
         words = self.words
-        missing = list(set(itertools.chain.from_iterable(split)).difference(words))
+        missing = set(split).difference(words)
         if missing:
             if len(words) + len(missing) > REMEMBERED:
                 words = self.words = without_newest(words)
-                missing = list(set(itertools.chain.from_iterable(split)).difference(words))
-            space = self.to_bytes.pre_tokenize_str(" ")[0][0]
-            mapped = self.to_bytes.pre_tokenize_str(" ".join(missing))[0][0].split(space)
+                missing = set(split).difference(words)
+            missing = list(missing)
+            mapped = NOT_ASCII.sub(lambda letter: self.symbols(letter[0]), "\n".join(missing)).split("\n")
             for word, symbols in zip(missing, mapped, strict=True):
                 words[word] = array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
-        for piece, found in zip(pieces, split, strict=True):
-            self.known[piece] = words[found[0]] if len(found) == 1 else b"".join([words[word] for word in found])
+            words[" "] = BETWEEN
+        self.known.update(zip(pieces, b"".join(map(words.__getitem__, split)).split(BETWEEN), strict=True))
 
     def long_ids(self, text: str) -> np.ndarray:
         """The ids of a text of any length, encoded in overlapping chunks."""

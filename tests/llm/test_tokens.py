@@ -114,3 +114,14 @@ def test_remembered_words_take_bounded_memory(monkeypatch):
         encoder.ids(" ".join(f"w{chr(97 + k % 26)}{chr(97 + i % 26)}{k * 50 + i}" for i in range(50)).encode())
     room = sys.getsizeof(dict.fromkeys(range(340)))
     assert sys.getsizeof(encoder.known) <= room and sys.getsizeof(encoder.words) <= 2 * room
+
+
+def test_unseen_pieces_of_many_texts_are_learned_together(monkeypatch):
+    """Invented texts: each has ids of its own, but the pieces that are new in them are learned at once."""
+    encoder, learned = TextEncoder(WORDS), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.append(len(pieces)), learn(pieces)))
+    texts = [f" Text{k}, the {k}th\tof  M\u00c4NY\n" for k in range(200)] + ["", " \r\n", "the <|endoftext|> end", None, "x y " * 20_000, "last"]
+    found = encoder.ids_of_each([text and text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [_whole("word_bpe_49k.json", text or "") for text in texts]
+    assert len(learned) <= 3
