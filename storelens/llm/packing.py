@@ -112,7 +112,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             for first in range(0, len(texts), 500):
-                encoded = [encoder.ids(text.as_py() or b"") + end for text in texts[first : first + 500]]
+                encoded = [ids + end for ids in encoder.ids_of_each(texts[first : first + 500].to_pylist())]
                 rows, starts, lengths, places = [], [], [], []
                 for row, ids in enumerate(encoded, first):
                     for start in range(0, len(ids) // 4, capacity):
@@ -165,9 +165,11 @@ def ids_checksum(ids: str | Column) -> Column:
     """The CRC-32 of token ids as little-endian unsigned 32-bit integers."""
 
     @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), "<i4")
-        ends = lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+    def checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder_of.cache_clear()  # a worker process that encoded texts before still remembers their words
+        for lists in batches:
+            values = np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), "<i4")
+            ends = lists.offsets.to_numpy()
+            yield pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
     return checksum(ids)
