op6_fingerprint_edits: bound the digests that one task compares

Symptom: Comparing the versions of documents spilled to disk, more with every growth of the table.
Evidence: Over 0.51 GB, 4,100 MB were spilled by the stage that compares unlike texts: tasks were sized by the digests they receive, but the cells of a digest take some hundred times as much. Each unfolded digest also carried both lists of its pair, and pairs tried again were picked by shuffling all digests.
Fix: The number of tasks follows the number of digests (250,000 each), a list is unfolded by itself, and the few pairs tried again are picked by a broadcast of their keys.
Effect: at 0.6 GB of input CPU 1320 -> 952 s, shuffle 1.62 -> 1.44 GB, spill 6.95 -> 0.00 GB, read 4.82 -> 5.78 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 4234 -> 655 MB; at 6 GB of input CPU 11910 -> 6673 s, shuffle 18.90 -> 14.56 GB, spill 108.42 -> 0.00 GB, read 48.43 -> 58.13 GB, longest task 180 -> 26 s, peak JVM execution memory of a task 11543 -> 688 MB; with hot keys, at 0.6 GB of input CPU 746 -> 710 s, shuffle 0.71 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.28 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 2719 -> 646 MB.

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import written
+from storelens.llm.tables import broadcast_if_small, written
 
 #: Characters that end a stretch of a long line, with the rest of their word: marks that end sentences and, for text
 #: without marks, a letter and some ideographs. Further ranges would make the class many times slower to match.
@@ -37,6 +37,9 @@ STORED_CELLS = 8
 #: Cells per table for each digest of a pair. Empty cells cost nothing, and at this load about one digest in two
 #: million is left when each table has been searched once; pairs that keep any get larger tables.
 SPACE = 8.0
+#: Digests whose cells one task holds. A digest takes 8 bytes when it is moved, but its cells some hundred times
+#: as many, so partitions sized by what is moved would not fit in memory.
+TASK_DIGESTS = 250_000
 #: Whether a cell holds anything.
 FILLED = "n <> 0 or digest <> 0 or sum <> 0"
 
@@ -164,16 +167,18 @@ def _peeled(cells: DataFrame, table: int) -> DataFrame:
     return _summed(moved, ["pair", "cells", "found"]).where(FILLED)
 
 
+def _parts(pairs: DataFrame) -> int:
+    """Partitions for the cells of all pairs: more digests make more tasks, not larger ones."""
+    digests = pairs.agg(F.sum(F.size("left") + F.size("right"))).first()[0] or 0
+    return max(pairs.sparkSession.sparkContext.defaultParallelism, 1 + digests // TASK_DIGESTS)
+
+
 def _compared(pairs: DataFrame, space: float) -> DataFrame:
     """The cells left of tables with ``space`` cells for each digest of a pair; recovered digests are in cell -1."""
     both = F.size("left") + F.size("right")
-    signed = F.concat(
-        F.transform("left", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("n"))),
-        F.transform("right", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("n"))),
-    )
-    elements = pairs.repartition("pair").select(
-        "pair", F.ceil(space * (both + 16)).alias("cells"), F.inline(signed)
-    )
+    sides = [F.struct(F.col(side).alias("digests"), F.lit(n).alias("n")) for side, n in (("left", 1), ("right", -1))]
+    signed = pairs.repartition(_parts(pairs), "pair").select("pair", F.ceil(space * (both + 16)).alias("cells"), F.inline(F.array(*sides)))
+    elements = signed.select("pair", "cells", "n", F.explode("digests").alias("digest"))
     cells = _filled(elements, ["pair", "cells"]).where(FILLED).withColumn("found", F.lit(0).cast("long"))
     return reduce(_peeled, range(TABLES), cells)
 
@@ -188,7 +193,7 @@ def _all_compared(pairs: DataFrame, results: dict[str, Column]) -> DataFrame:
         stuck = compared.where("stuck").select("pair")
         if stuck.isEmpty():
             return reduce(DataFrame.unionByName, peeled).drop("stuck")
-        pending, space = pairs.join(stuck, "pair", "left_semi"), space * 4
+        pending, space = pairs.join(broadcast_if_small(stuck), "pair", "left_semi"), space * 4
 
 
 def _likeness(different: Column) -> Column:

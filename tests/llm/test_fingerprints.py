@@ -37,12 +37,50 @@ def test_pairs_that_cannot_be_peeled_are_tried_with_larger_tables(spark, monkeyp
     assert len(sizes) > 1
 
 
+def test_pairs_tried_again_are_picked_without_a_shuffle(spark, monkeypatch, capsys):
+    tried, compared = [], fingerprints._compared
+    monkeypatch.setattr(fingerprints, "SPACE", 0.05)
+    monkeypatch.setattr(fingerprints, "_compared", lambda p, space: tried.append(p) or compared(p, space))
+    monkeypatch.setattr(fingerprints, "written", lambda df, name: df.localCheckpoint())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fingerprints.likeness(_pairs(spark, 40)[1])
+        tried[1].explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_differences_are_the_digests_of_one_side(spark):
     rows, pairs = _pairs(spark, 100)
     found = {row["pair"]: (row["only_left"], row["only_right"]) for row in fingerprints.differences(pairs).collect()}
     assert found == {k: (sorted(set(a) - set(b)), sorted(set(b) - set(a))) for k, a, b in rows}
 
 
+def test_more_digests_make_more_tasks(spark, monkeypatch):
+    """A task holds the cells of a bounded number of digests, and the result is the same."""
+    rows, pairs = _pairs(spark, 200)
+    expected = sorted(fingerprints.differences(pairs).collect())
+    monkeypatch.setattr(fingerprints, "TASK_DIGESTS", 500)
+    digests = sum(len(left) + len(right) for _, left, right in rows)
+    assert fingerprints._compared(pairs, fingerprints.SPACE).rdd.getNumPartitions() == 1 + digests // 500 > 8
+    assert sorted(fingerprints.differences(pairs).collect()) == expected
+
+
+def test_no_digest_carries_the_lists_of_its_pair(spark, capsys):
+    fingerprints._compared(_pairs(spark, 3)[1], fingerprints.SPACE).explain()
+    unfolded = [line for line in capsys.readouterr().out.split("\n") if "Generate" in line and "[digest#" in line]
+    assert unfolded and not any("left#" in line or "right#" in line for line in unfolded)
+
+
+def test_a_missing_side_gives_no_differences(spark):
+    pairs = spark.createDataFrame([(1, [5, 6], None), (2, None, None), (3, [5], [])], "pair long, left array<long>, right array<long>")
+    found = sorted(tuple(row) for row in fingerprints.differences(pairs).collect())
+    assert found == [(1, [], [], 1.0), (2, [], [], 1.0), (3, [5], [], 0.0)]
+    assert sorted(map(tuple, fingerprints.likeness(pairs).collect())) == [(1, 1.0), (2, 1.0), (3, 0.0)]
+
+
 def test_differing_paragraphs_are_told(spark):
     texts = spark.createDataFrame([(1, "same\nold line\nend", "same\nnew line\nend")], "pair long, a string, b string")
     pairs = texts.select("*", *[fingerprints.paragraph_digests(c).alias(n) for c, n in (("a", "left"), ("b", "right"))])
