@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,13 @@ def product_columns_of(table_name: str) -> Sequence[str]:
     return MASKED_COLUMNS if table_name == "shop_order_lines" else ()
 
 
+def masked_table(table: DataFrame, masked: Mapping[str, Column], differs: Observation) -> DataFrame:
+    """The table with its masked columns. Once it is written, ``differs`` tells for each whether any value changed."""
+    both = table.select("*", *[new.alias(f"masked_{name}") for name, new in masked.items()])
+    observed = both.observe(differs, *[F.bool_or(F.col(name) != F.col(f"masked_{name}")).alias(name) for name in masked])
+    return observed.select(*[F.col(f"masked_{name}").alias(name) if name in masked else name for name in table.columns])
+
+
 def changed_values(table_name: str, table: DataFrame, masked: Mapping[str, Column]) -> DataFrame:
     """One row per column that masking changes: changed rows, distinct values before and after.
 

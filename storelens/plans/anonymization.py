@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import masking, quality
@@ -31,10 +31,12 @@ def anonymize_exports(
     for name in RAW_TABLES:
         table = scan_source(spark, source_dir, name)
         masked = masking.masked_columns(table, masking.product_columns_of(name), terms)
-        storage.replace_table(table.withColumns(masked), os.path.join(target, name))
+        differs = Observation()
+        storage.replace_table(masking.masked_table(table, masked, differs), os.path.join(target, name))
         written[name] = storage.read_table(spark, os.path.join(target, name), table.schema)
-        if masked:
-            changes.append(masking.changed_values(name, table, masked))
+        # Only columns in which the write met a changed value are read again; without any, the table is not.
+        changed = {column: masked[column] for column, found in differs.get.items() if found}
+        changes.append(masking.changed_values(name, table.where(F.lit(bool(changed))), changed or masked))
     _require_masked(written, terms)
     return quality.union_all(changes)
 

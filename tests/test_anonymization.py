@@ -52,6 +52,24 @@ def test_values_are_masked_alike_in_every_table(spark, exports):
     assert lines["1"]["product"] == lines["2"]["sku"] and lines["1"]["product"].startswith("UNMAPPED-ITEM-")
 
 
+def test_only_changed_columns_are_read_for_the_report(spark, exports, capsys):
+    report = anonymize_exports(spark, exports, os.path.join(exports, "masked"))
+    capsys.readouterr()
+    report.explain()
+    scans = [line for line in capsys.readouterr().out.split("\n") if "FileScan" in line]
+    read = [line.split("ReadSchema: ")[1] for line in scans]
+    assert read == ["struct<customer_email:string>", "struct<customer_email:string,sku:string,product:string>"]
+
+
+def test_exports_without_clear_text_give_an_empty_report(spark, scratch_dir):
+    for name in RAW_TABLES:
+        rows = [{"order_id": None}, {"order_id": "1"}, {"order_id": "1"}] if name == "shop_orders" else []
+        raw(spark, name, rows).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    report = anonymize_exports(spark, scratch_dir, os.path.join(scratch_dir, "masked"))
+    assert report.collect() == [] and report.columns[:2] == ["table_name", "column_name"]
+    assert storage.count_rows(spark, os.path.join(scratch_dir, "masked", "shop_orders")) == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_only_text_that_must_go_changes(spark, data_root, scratch_dir, folder):
     source = os.path.join(data_root, folder)
